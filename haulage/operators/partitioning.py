@@ -1,0 +1,20 @@
+"""Partitioning helpers shared by the jobs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy input that arrives in too few partitions.
+
+    A small table stored as one file and one row group is read by one task;
+    parsing JSON or calling Python on it would then use one core. When the
+    input has fewer partitions than the session's parallelism, it is
+    redistributed round-robin. Large inputs already have many more
+    partitions than cores and pass through unchanged, with no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
