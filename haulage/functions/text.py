@@ -21,36 +21,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SCIENTIFIC = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-
-
-def _strip_zeros(digits: Column) -> Column:
-    return F.regexp_replace(digits, "0+$", "")
-
-
 def double_text(x: Column) -> Column:
     """Shortest round-trip text of a double, in plain notation.
 
     Spark renders doubles below 1e-3 or from 1e7 in scientific notation
-    (``3.0E-4``); those are rewritten by moving the decimal point.
+    (``3.0E-4``, ``1.23456789E7``); those are rewritten by moving the decimal
+    point of the mantissa's digits.
     """
     text = x.cast("string")
-    sign = F.regexp_extract(text, _SCIENTIFIC, 1)
-    lead = F.regexp_extract(text, _SCIENTIFIC, 2)
-    frac = F.regexp_extract(text, _SCIENTIFIC, 3)
-    exp = F.regexp_extract(text, _SCIENTIFIC, 4)
-    digits = F.concat(lead, frac)
-    e = F.when(exp == "", F.lit(0)).otherwise(exp).cast("int")
-
-    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), _strip_zeros(digits))
-    padded = F.rpad(digits, F.greatest(e + 1, F.length(digits)), "0")
-    tail = _strip_zeros(F.substring(padded, e + 2, 1 << 20))
-    large = F.concat(sign, F.substring(padded, 1, e + 1), F.lit("."),
-                     F.when(tail == "", F.lit("0")).otherwise(tail))
-    return (F.when(x.isNull(), F.lit(None).cast("string"))
-            .when(~text.rlike(_SCIENTIFIC), text)
+    mantissa = F.substring_index(text, "E", 1)
+    e = F.substring_index(text, "E", -1).cast("int")
+    sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(mantissa, "[-.]", "")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1),
+                     F.regexp_replace(digits, "0+$", ""))
+    split = F.concat(sign, F.substring(digits, F.lit(1), e + 1), F.lit("."),
+                     F.substring(digits, e + 2, F.length(digits)))
+    padded = F.concat(sign, digits, F.repeat(F.lit("0"), e + 1 - F.length(digits)), F.lit(".0"))
+    return (F.when(~text.contains("E"), text)
             .when(e < 0, small)
-            .otherwise(large))
+            .when(F.length(digits) > e + 1, split)
+            .otherwise(padded))
 
 
 def as_text(column: Column, data_type: T.DataType) -> Column:

@@ -12,8 +12,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     parsing JSON or calling Python on it would then use one core. When the
     input has fewer partitions than the session's parallelism, it is
     redistributed round-robin. Large inputs already have many more
-    partitions than cores and pass through unchanged, with no shuffle.
+    partitions than cores and pass through unchanged, with no shuffle, as
+    do streaming inputs.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
