@@ -249,3 +249,76 @@ def match_cells_after_daily_upserts(spark: SparkSession, tables_dir: str,
     """Final detail cells after replaying the matches day by day."""
     detail_path = detail_path or work_path(spark, "daily_detail", unique=True)
     return daily_upserts(read_matches(spark, tables_dir), detail_path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the match reports return; the tests compare the jobs with them.
+
+TOP_MATCHES_PER_DRIVER_SQL = """
+WITH pairs AS (
+  SELECT driverPartyId, tpPublishedOrderId, max(recommendScore) AS recommendScore
+  FROM driver_match WHERE driverPartyId IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY driverPartyId
+                 ORDER BY recommendScore DESC, tpPublishedOrderId) AS INTEGER) AS rank
+  FROM pairs)
+SELECT driverPartyId, rank, tpPublishedOrderId, recommendScore FROM ranked WHERE rank <= 10
+"""
+
+MATCHES_ON_OPEN_ORDERS_SQL = """
+WITH pairs AS (
+  SELECT driverPartyId, tpPublishedOrderId, max(recommendScore) AS recommendScore
+  FROM driver_match WHERE driverPartyId IS NOT NULL GROUP BY ALL),
+open_orders AS (
+  SELECT DISTINCT tpPublishedOrderId, orderNo FROM freight_order WHERE flag = 10 AND isDelete = 0)
+SELECT p.driverPartyId, p.tpPublishedOrderId, o.orderNo, p.recommendScore
+FROM pairs p JOIN open_orders o USING (tpPublishedOrderId)
+"""
+
+DRIVER_MATCH_COUNTS_SQL = """
+SELECT driverPartyId, count(*) AS matches, count(DISTINCT tpPublishedOrderId) AS distinct_orders
+FROM driver_match GROUP BY driverPartyId
+"""
+
+DRIVER_OWNER_LISTS_SQL = """
+SELECT driverPartyId,
+       coalesce(list_sort(list(DISTINCT shipperCompanyName)
+                          FILTER (WHERE shipperCompanyName IS NOT NULL)), []) AS shippers
+FROM driver_match WHERE driverPartyId IS NOT NULL GROUP BY driverPartyId
+"""
+
+OWNER_LIST_KEYS_SQL = """
+SELECT DISTINCT driverPartyId, CAST(driverPartyId AS VARCHAR) || '_' AS detail_key,
+       CAST(driverPartyId AS VARCHAR) || '_list' AS list_key
+FROM driver_match
+"""
+
+# Text forms for the final tie-break, prefixed so that a null ranks lowest.
+_TEXT_FORMS_SQL = ", ".join(f"coalesce('1' || CAST({c} AS VARCHAR), '0')"
+                            for c in OPEN_ORDER_COLUMNS + SCORE_COLUMNS)
+
+LATEST_MATCH_PER_DRIVER_SQL = f"""
+SELECT * EXCLUDE (winner) FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY driverPartyId
+      ORDER BY inputDate DESC, tpPublishedOrderId DESC, recommendScore DESC,
+               [{_TEXT_FORMS_SQL}] DESC) AS winner
+  FROM driver_match WHERE driverPartyId IS NOT NULL)
+WHERE winner = 1
+"""
+
+MATCH_DETAIL_CELLS_SQL = f"""
+WITH winners AS ({LATEST_MATCH_PER_DRIVER_SQL}),
+cells AS (
+  SELECT CAST(driverPartyId AS VARCHAR) AS row_key,
+         unnest([{", ".join(f"{{'q': '{c}', 'v': CAST({c} AS VARCHAR)}}" for c in OPEN_ORDER_COLUMNS + SCORE_COLUMNS)}]) AS cell
+  FROM winners)
+SELECT row_key, 'orderInfo' AS family, cell.q AS qualifier, cell.v AS value
+FROM cells WHERE cell.v IS NOT NULL
+"""
+
+MATCH_OWNER_CELLS_SQL = f"""
+SELECT CAST(driverPartyId AS VARCHAR) AS row_key, 'ownerList' AS family,
+       'shipperCompanyName' AS qualifier, shipperCompanyName AS value
+FROM ({LATEST_MATCH_PER_DRIVER_SQL}) WHERE shipperCompanyName IS NOT NULL
+"""

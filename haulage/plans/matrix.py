@@ -75,3 +75,8 @@ def apply_row_function(df: DataFrame, fn, columns: list[str], key: str) -> DataF
 def cube_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matrix row cubed by a row function on Arrow batches, in parallel."""
     return apply_row_function(spread(read_matrix(spark, tables_dir)), cube_row, VALUE_COLUMNS, "row_id")
+
+
+# Reference SQL (DuckDB dialect): every matrix cell cubed by multiplication.
+CUBE_MATRIX_SQL = "SELECT row_id, " + ", ".join(f"{c} * {c} * {c} AS {c}" for c in VALUE_COLUMNS) \
+    + " FROM score_matrix"

@@ -179,3 +179,48 @@ def order_extract_incremental(spark: SparkSession, tables_dir: str, target: str
     return incremental_extract(read_orders(spark, tables_dir), target or f"{root}/orders",
                                mark_path or f"{root}/mark")
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what the order reports return; the tests compare the jobs with them.
+
+_OPEN = "flag = 10 AND isDelete = 0"
+_OPEN_COLUMNS_SQL = ", ".join(OPEN_ORDER_COLUMNS)
+
+OPEN_ORDERS_SQL = f"""
+SELECT {_OPEN_COLUMNS_SQL} FROM freight_order WHERE {_OPEN} ORDER BY inputDate DESC
+"""
+
+EXPIRED_OPEN_ORDERS_SQL = f"""
+SELECT DISTINCT tpPublishedOrderId, orderNo, shipperPartyId, expireDate, inputDate
+FROM freight_order
+WHERE {_OPEN} AND expireDate < TIMESTAMP '2027-01-01 00:00:00'
+"""
+
+ORDER_EXTRACT_DEDUP_SQL = "SELECT DISTINCT * FROM freight_order"
+
+OPEN_ORDERS_PER_SHIPPER_SQL = f"""
+WITH open_orders AS (
+  SELECT DISTINCT tpPublishedOrderId, shipperPartyId, totalFee FROM freight_order WHERE {_OPEN})
+SELECT shipperPartyId, count(*) AS open_orders, CAST(sum(totalFee) AS DECIMAL(28,2)) AS total_fee
+FROM open_orders GROUP BY shipperPartyId
+"""
+
+OPEN_ORDER_ROUTES_SQL = f"""
+WITH open_orders AS (
+  SELECT DISTINCT tpPublishedOrderId, startProvince, startCity, endProvince, endCity
+  FROM freight_order WHERE {_OPEN})
+SELECT startProvince, startCity, endProvince, endCity, count(*) AS open_orders
+FROM open_orders GROUP BY ALL
+"""
+
+ORDER_VEHICLE_REQUIREMENTS_SQL = """
+WITH orders AS (SELECT DISTINCT tpPublishedOrderId, vehicleTypes FROM freight_order),
+items AS (
+  SELECT tpPublishedOrderId,
+         list_filter(list_transform(string_split(vehicleTypes, ','), lambda x: trim(x)), lambda x: x <> '') AS kept
+  FROM orders WHERE vehicleTypes IS NOT NULL)
+SELECT tpPublishedOrderId, CAST(generate_subscripts(kept, 1) AS INTEGER) AS position,
+       unnest(kept) AS vehicle_type
+FROM items
+"""
