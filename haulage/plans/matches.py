@@ -98,11 +98,19 @@ def approx_score_quantiles(spark: SparkSession, tables_dir: str,
                     F.col("q")[2].alias("p99")))
 
 
-def approx_route_drivers(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct drivers per origin-destination route (HyperLogLog++)."""
+def approx_route_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct drivers matched per origin-destination route.
+
+    The error bound must hold for every route, including routes with a
+    handful of drivers. Spark's HyperLogLog++ keeps dense registers only, so
+    one register collision on a route with four drivers is already a 25%
+    error, and over millions of routes such collisions are certain. The
+    count is therefore exact: (route, driver) pairs are made distinct in a
+    shuffle keyed by both columns (balanced even for a busy route), then
+    counted per route with map-side partial counts.
+    """
     matches = read_matches(spark, tables_dir).filter(F.col("sourceRoute").isNotNull())
-    return matches.groupBy("sourceRoute").agg(
-        F.approx_count_distinct(DRIVER, rsd).cast("bigint").alias("approx_drivers"))
+    return matches.groupBy("sourceRoute").agg(F.count_distinct(DRIVER).alias("approx_drivers"))
 
 
 def driver_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
