@@ -80,8 +80,7 @@ def matches_on_open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     the measured sizes and splits a skewed order id if one appears.
     """
     pairs = best_pair_scores(read_matches(spark, tables_dir))
-    open_ids = (read_orders(spark, tables_dir).filter(is_open())
-                .select(ORDER, "orderNo").dropDuplicates([ORDER]))
+    open_ids = read_orders(spark, tables_dir).filter(is_open()).select(ORDER, "orderNo").distinct()
     return pairs.join(open_ids, ORDER, "inner").select(DRIVER, ORDER, "orderNo", SCORE)
 
 

@@ -42,8 +42,14 @@ def open_rows(orders: DataFrame) -> DataFrame:
 
 
 def one_per_order(orders: DataFrame) -> DataFrame:
-    """One row per ``tpPublishedOrderId`` (copies of an order are identical)."""
-    return orders.dropDuplicates(["tpPublishedOrderId"])
+    """One row per ``tpPublishedOrderId``.
+
+    Rows sharing an order id are exact copies, so a plain ``distinct`` over
+    the selected columns keeps one per id. It runs as a hash aggregate with
+    map-side combining (``dropDuplicates`` on an id would need ``first`` over
+    text columns, which Spark runs as a slower sort-based aggregate).
+    """
+    return orders.distinct()
 
 
 def open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def expired_open_orders(spark: SparkSession, tables_dir: str,
     cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     return (orders.filter(is_open() & (F.col("expireDate") < cutoff))
             .select("tpPublishedOrderId", "orderNo", "shipperPartyId", "expireDate", "inputDate")
-            .dropDuplicates(["tpPublishedOrderId"]))
+            .distinct())
 
 
 def order_extract_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
