@@ -13,8 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.functions.text import rows_as_text, suffix_key
@@ -156,6 +155,10 @@ def latest_match_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_matches(read_matches(spark, tables_dir))
 
 
+DETAIL_TABLE = "detail"
+OWNER_TABLE = "owner"
+
+
 def detail_cells(winners: DataFrame) -> DataFrame:
     return to_cells(winners, DETAIL_MAPPING)
 
@@ -164,6 +167,11 @@ def owner_cells(winners: DataFrame) -> DataFrame:
     return to_cells(winners, OWNER_MAPPING)
 
 
+def publish_cells(winners: DataFrame) -> DataFrame:
+    """Detail and owner cells, tagged by table, from one pass over the winners."""
+    return to_cells(winners, [(DETAIL_TABLE, DETAIL_MAPPING), (OWNER_TABLE, OWNER_MAPPING)])
+
+
 def match_detail_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail table cells after one publish into an empty table."""
     return detail_cells(latest_match_per_driver(spark, tables_dir))
@@ -174,7 +182,7 @@ def match_owner_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_cells(latest_match_per_driver(spark, tables_dir))
 
 
-def daily_upserts(matches: DataFrame, detail_path: str) -> DataFrame:
+def daily_upserts(matches: DataFrame, keyed_root: str) -> DataFrame:
     """Apply the matches as day-by-day upserts to the detail table.
 
     Each calendar day of ``inputDate`` is one batch, versioned by its day
@@ -188,42 +196,39 @@ def daily_upserts(matches: DataFrame, detail_path: str) -> DataFrame:
     rows = keyed(matches).withColumn(VERSION, day)
     order = winner_order(rows.drop(VERSION), WINNER_LEADING, DRIVER)
     winners = pick_greatest(rows, [DRIVER, VERSION], order, columns=matches.columns)
-    upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), detail_path)
-    return read_cells(matches.sparkSession, detail_path)
+    upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), keyed_root, table=DETAIL_TABLE)
+    return read_cells(matches.sparkSession, keyed_root, DETAIL_TABLE)
 
 
-def publish_matches(matches: DataFrame, detail_path: str, owner_path: str, audit_table: str,
+def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
                     audit_conn: JdbcConnection, enabled: bool = True,
                     set_aside_path: str | None = None,
                     clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
     """Publish matches to the detail and owner keyed tables, then audit the run.
 
-    The matches are read once and kept for the count and both writes. When
-    ``enabled`` (the scorer's gate is open), each driver's kept match is
-    upserted into both keyed tables under a new version, and rows with a
-    null driver id are written to ``set_aside_path``. In every case one audit
-    row (start time, end time, input row count) is appended to the relational
-    ``audit_table`` and returned. The writes run in order; a failure stops
-    the later ones.
+    When ``enabled`` (the scorer's gate is open), each driver's kept match is
+    upserted into both keyed tables under ``keyed_root`` with a new version.
+    Both tables' cells come from one pass over the matches, written by one
+    job, and the same job counts the input rows (an observed metric), so the
+    matches are read once. Rows with a null driver id are written to
+    ``set_aside_path``. With the gate closed nothing is written but the
+    count. In every case one audit row (start time, end time, input row
+    count) is then appended to the relational ``audit_table`` and returned.
+    The writes run in order; a failure stops the later ones.
     """
     spark = matches.sparkSession
     started = clock()
-    kept = matches.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        num_len = kept.count()
-        if enabled:
-            version = int(started.timestamp() * 1_000_000)
-            winners = latest_matches(kept).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                upsert_cells(detail_cells(winners), detail_path, version)
-                upsert_cells(owner_cells(winners), owner_path, version)
-            finally:
-                winners.unpersist()
-            if set_aside_path:
-                kept.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
-        ended = clock()
-    finally:
-        kept.unpersist()
+    if enabled:
+        seen = Observation("publish_input")
+        observed = matches.observe(seen, F.count(F.lit(1)).alias("rows"))
+        version = int(started.timestamp() * 1_000_000)
+        upsert_cells(publish_cells(latest_matches(observed)), keyed_root, version, fresh_version=True)
+        num_len = int(seen.get["rows"])
+        if set_aside_path:
+            matches.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
+    else:
+        num_len = matches.count()
+    ended = clock()
     audit = spark.createDataFrame([(started.strftime(TIME_TEXT), ended.strftime(TIME_TEXT), num_len)],
                                   AUDIT_COLUMNS)
     append_jdbc(audit, audit_table, audit_conn)
@@ -238,8 +243,8 @@ def publish_job(spark: SparkSession, tables_dir: str, enabled: bool = True,
     ``root`` (default: a fresh folder under the shared checkpoint folder).
     """
     root = root or work_path(spark, "publish", unique=True)
-    return publish_matches(read_matches(spark, tables_dir), f"{root}/detail", f"{root}/owner",
-                           "publish_audit", embedded_database(f"{root}/audit_db"), enabled=enabled,
+    return publish_matches(read_matches(spark, tables_dir), f"{root}/keyed", "publish_audit",
+                           embedded_database(f"{root}/audit_db"), enabled=enabled,
                            set_aside_path=f"{root}/null_driver")
 
 
@@ -252,10 +257,10 @@ def publish_matches_gate_closed(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def match_cells_after_daily_upserts(spark: SparkSession, tables_dir: str,
-                                    detail_path: str | None = None) -> DataFrame:
+                                    keyed_root: str | None = None) -> DataFrame:
     """Final detail cells after replaying the matches day by day."""
-    detail_path = detail_path or work_path(spark, "daily_detail", unique=True)
-    return daily_upserts(read_matches(spark, tables_dir), detail_path)
+    keyed_root = keyed_root or work_path(spark, "daily_detail", unique=True)
+    return daily_upserts(read_matches(spark, tables_dir), keyed_root)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating

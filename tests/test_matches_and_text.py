@@ -87,10 +87,11 @@ def test_upserts_keep_older_cells_and_repeat_safely(spark, scratch_dir):
     path = os.path.join(scratch_dir, "cells")
     first = spark.createDataFrame([(1, "a1", "b1"), (2, "a2", None)], "k BIGINT, a STRING, b STRING")
     second = spark.createDataFrame([(1, None, "b1x")], "k BIGINT, a STRING, b STRING")
-    upsert_cells(to_cells(first, mapping), path, 1)
-    upsert_cells(to_cells(second, mapping), path, 2)
-    upsert_cells(to_cells(second, mapping), path, 2)
-    cells = {(r.row_key, r.qualifier): r.value for r in read_cells(spark, path).collect()}
+    upsert_cells(to_cells(first, mapping), path, 1, table="t")
+    upsert_cells(to_cells(second, mapping), path, 2, table="t")
+    upsert_cells(to_cells(second, mapping), path, 2, table="t")
+    upsert_cells(to_cells(first, mapping), path, 3, table="other")
+    cells = {(r.row_key, r.qualifier): r.value for r in read_cells(spark, path, "t").collect()}
     assert cells == {("1", "a"): "a1", ("1", "b"): "b1x", ("2", "a"): "a2"}
     assert mapping.catalog() == "k STRING :key, a STRING f:a, b STRING f:b"
 
@@ -129,16 +130,22 @@ def test_publish_and_gate(spark, scratch_dir):
     total = spark.read.parquet(os.path.join(folder, "driver_match.parquet")).count()
     assert open_gate[0].num_len == total
     assert open_gate[0].start_time <= open_gate[0].end_time
-    detail = read_cells(spark, os.path.join(scratch_dir, "p1", "detail"))
+    keyed = os.path.join(scratch_dir, "p1", "keyed")
+    detail = read_cells(spark, keyed, matches.DETAIL_TABLE)
     expected = matches.match_detail_cells(spark, folder)
     assert sorted(map(tuple, detail.collect())) == sorted(map(tuple, expected.collect()))
+    owner = read_cells(spark, keyed, matches.OWNER_TABLE)
+    assert sorted(map(tuple, owner.collect())) == sorted(map(tuple, matches.match_owner_cells(spark, folder).collect()))
     again = matches.publish_job(spark, folder, True, os.path.join(scratch_dir, "p1"))
     assert again.collect()[0].num_len == total
-    assert sorted(map(tuple, read_cells(spark, os.path.join(scratch_dir, "p1", "detail")).collect())) \
+    assert sorted(map(tuple, read_cells(spark, keyed, matches.DETAIL_TABLE).collect())) \
         == sorted(map(tuple, expected.collect()))
     closed = matches.publish_job(spark, folder, False, os.path.join(scratch_dir, "p2")).collect()
     assert closed[0].num_len == total
-    assert not os.path.exists(os.path.join(scratch_dir, "p2", "detail"))
+    assert not os.path.exists(os.path.join(scratch_dir, "p2", "keyed"))
+    null_keys = spark.read.parquet(os.path.join(scratch_dir, "p1", "null_driver")).count()
+    assert null_keys == spark.read.parquet(os.path.join(folder, "driver_match.parquet")) \
+        .filter("driverPartyId IS NULL").count() * 2
 
 
 def test_approximate_reports_within_bounds(spark):
