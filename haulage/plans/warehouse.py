@@ -9,7 +9,6 @@ existing location.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage.plans.orders import open_rows, read_orders
@@ -30,11 +29,6 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", path: str | None
     return spark.table(name)
 
 
-def from_pandas(spark: SparkSession, pdf: pd.DataFrame, schema: str | None = None) -> DataFrame:
-    """A small local pandas frame as a Spark table (Arrow transfer)."""
-    return spark.createDataFrame(pdf, schema=schema)
-
-
 def vehicle_plates_to_warehouse(spark: SparkSession, tables_dir: str, name: str = "vehicle_plates",
                                 path: str | None = None) -> DataFrame:
     """Replace warehouse table ``name`` with the vehicle plates; returns it read back."""
