@@ -122,19 +122,20 @@ def orders_by_day(orders: DataFrame, target: str) -> DataFrame:
     """Write orders under ``input_day=`` partitions, replacing only those days.
 
     Dynamic partition overwrite rewrites exactly the days present in the
-    input, so a rerun never doubles rows and other days are untouched. There
-    is no shuffle: each task sorts its rows by day and writes one file per
-    day it holds, so a day holding a large share of the rows is spread over
-    many tasks. Returns rows per day, as read back from the written
-    partitions.
+    input, so a rerun never doubles rows and other days are untouched. Rows
+    are range-partitioned by (day, order id) before the write: each task then
+    holds one or two days, so the folder gets about one file per task rather
+    than one per task per day, and the sampled range bounds split a day
+    holding a large share of the rows over several tasks. Returns rows per
+    day, as read back from the written partitions.
     """
     spark = orders.sparkSession
     dated = orders.withColumn("input_day", F.to_date("inputDate"))
-    (dated.write.mode("overwrite")
+    (dated.repartitionByRange("input_day", "tpPublishedOrderId").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("input_day").parquet(target))
-    days = [r[0] for r in dated.select("input_day").distinct().collect()]
+    days = dated.select("input_day").distinct()
     written = spark.read.parquet(target)
-    return (written.filter(F.col("input_day").isin(days))
+    return (written.join(days, "input_day", "left_semi")
             .groupBy("input_day").agg(F.count(F.lit(1)).alias("rows")))
 
 
