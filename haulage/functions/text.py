@@ -32,7 +32,7 @@ def double_text(x: Column) -> Column:
     mantissa = F.substring_index(text, "E", 1)
     e = F.substring_index(text, "E", -1).cast("int")
     sign = F.when(mantissa.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    digits = F.regexp_replace(mantissa, "[-.]", "")
+    digits = F.translate(mantissa, "-.", "")
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1),
                      F.regexp_replace(digits, "0+$", ""))
     split = F.concat(sign, F.substring(digits, F.lit(1), e + 1), F.lit("."),

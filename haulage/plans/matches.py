@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from haulage.functions.text import rows_as_text, suffix_key
 from haulage.operators.latest import pick_greatest, winner_order
+from haulage.operators.partitioning import spread
 from haulage.plans.orders import is_open, read_orders
 from haulage.session import table_path, work_path
 from haulage.sinks.jdbc import append_jdbc, embedded_database
@@ -137,7 +138,7 @@ def owner_list_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_rows_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match row with its 38 columns rendered as stored text."""
-    return rows_as_text(read_matches(spark, tables_dir))
+    return rows_as_text(spread(read_matches(spark, tables_dir)))
 
 
 def latest_matches(matches: DataFrame) -> DataFrame:
@@ -146,11 +147,25 @@ def latest_matches(matches: DataFrame) -> DataFrame:
     Greatest ``inputDate``, then order id, then score; remaining ties by the
     other columns' text forms left to right, nulls lowest.
     """
-    rows = keyed(matches)
+    rows = keyed(spread(matches))
     return pick_greatest(rows, [DRIVER], winner_order(rows, WINNER_LEADING, DRIVER)) \
         .select(*matches.columns)
 
 
+def latest_match_texts(matches: DataFrame) -> DataFrame:
+    """Per non-null driver, the kept match's columns as stored text.
+
+    Same choice as ``latest_matches``, but the aggregate carries only the
+    ordering and the text forms (which the keyed tables store), not the
+    typed row as well, halving the per-row aggregation buffer.
+    """
+    rows = keyed(spread(matches))
+    order = winner_order(rows, WINNER_LEADING, DRIVER)
+    best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
+    return rows.groupBy(DRIVER).agg(best.alias("_best")) \
+        .select(DRIVER, f"_best._o{len(order) - 1}.*")
+
+
 def latest_match_per_driver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_matches(read_matches(spark, tables_dir))
 
@@ -174,12 +189,12 @@ def publish_cells(winners: DataFrame) -> DataFrame:
 
 def match_detail_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail table cells after one publish into an empty table."""
-    return detail_cells(latest_match_per_driver(spark, tables_dir))
+    return detail_cells(latest_match_texts(read_matches(spark, tables_dir)))
 
 
 def match_owner_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Owner table cells after one publish into an empty table."""
-    return owner_cells(latest_match_per_driver(spark, tables_dir))
+    return owner_cells(latest_match_texts(read_matches(spark, tables_dir)))
 
 
 def daily_upserts(matches: DataFrame, keyed_root: str) -> DataFrame:
@@ -193,7 +208,7 @@ def daily_upserts(matches: DataFrame, keyed_root: str) -> DataFrame:
     partition, so repeating a batch changes nothing. Returns the final cells.
     """
     day = F.datediff(F.to_date("inputDate"), F.lit("1970-01-01")).cast("bigint")
-    rows = keyed(matches).withColumn(VERSION, day)
+    rows = keyed(spread(matches)).withColumn(VERSION, day)
     order = winner_order(rows.drop(VERSION), WINNER_LEADING, DRIVER)
     winners = pick_greatest(rows, [DRIVER, VERSION], order, columns=matches.columns)
     upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), keyed_root, table=DETAIL_TABLE)
@@ -222,7 +237,7 @@ def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
         seen = Observation("publish_input")
         observed = matches.observe(seen, F.count(F.lit(1)).alias("rows"))
         version = int(started.timestamp() * 1_000_000)
-        upsert_cells(publish_cells(latest_matches(observed)), keyed_root, version, fresh_version=True)
+        upsert_cells(publish_cells(latest_match_texts(observed)), keyed_root, version, fresh_version=True)
         num_len = int(seen.get["rows"])
         if set_aside_path:
             matches.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
