@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -234,13 +235,20 @@ def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
     spark = matches.sparkSession
     started = clock()
     if enabled:
-        seen = Observation("publish_input")
-        observed = matches.observe(seen, F.count(F.lit(1)).alias("rows"))
-        version = int(started.timestamp() * 1_000_000)
-        upsert_cells(publish_cells(latest_match_texts(observed)), keyed_root, version, fresh_version=True)
-        num_len = int(seen.get["rows"])
-        if set_aside_path:
-            matches.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
+        # Kept for the second write (null keys) so the input is read once.
+        source = matches.persist(StorageLevel.MEMORY_AND_DISK) if set_aside_path else matches
+        try:
+            seen = Observation("publish_input")
+            observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
+            version = int(started.timestamp() * 1_000_000)
+            upsert_cells(publish_cells(latest_match_texts(observed)), keyed_root, version,
+                         fresh_version=True)
+            num_len = int(seen.get["rows"])
+            if set_aside_path:
+                source.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
+        finally:
+            if set_aside_path:
+                source.unpersist()
     else:
         num_len = matches.count()
     ended = clock()
