@@ -9,7 +9,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from haulage.plans import matrix, messages, snapshots
 
