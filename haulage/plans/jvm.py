@@ -27,3 +27,11 @@ def hello_and_calc(orders: DataFrame, class_name: str) -> DataFrame:
 def jvm_hello_and_calc(spark: SparkSession, tables_dir: str, jar_path: str, class_name: str) -> DataFrame:
     add_jar(spark, jar_path)
     return hello_and_calc(read_orders(spark, tables_dir), class_name)
+
+
+# Reference SQL (DuckDB dialect): what the two static methods compute.
+HELLO_AND_CALC_SQL = """
+SELECT DISTINCT tpPublishedOrderId, 'hello' || linkMan AS greeting,
+       CAST(publishType + flag AS INTEGER) AS calc
+FROM freight_order
+"""

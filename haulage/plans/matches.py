@@ -357,3 +357,7 @@ SELECT CAST(driverPartyId AS VARCHAR) AS row_key, 'ownerList' AS family,
        'shipperCompanyName' AS qualifier, shipperCompanyName AS value
 FROM ({LATEST_MATCH_PER_DRIVER_SQL}) WHERE shipperCompanyName IS NOT NULL
 """
+
+MATCH_ROWS_AS_TEXT_SQL = "SELECT " + ", ".join(
+    f"CAST({c} AS VARCHAR) AS {c}" for c in [DRIVER] + OPEN_ORDER_COLUMNS + SCORE_COLUMNS) \
+    + " FROM driver_match"

@@ -231,3 +231,12 @@ SELECT tpPublishedOrderId, CAST(generate_subscripts(kept, 1) AS INTEGER) AS posi
        unnest(kept) AS vehicle_type
 FROM items
 """
+
+# Loads and extracts of the order table return its rows unchanged.
+PUBLISHED_ORDERS_EXTRACT_SQL = "SELECT * FROM freight_order"
+ORDER_EXTRACT_FIRST_RUN_SQL = "SELECT DISTINCT * FROM freight_order"
+OPEN_ORDERS_TABLE_SQL = f"SELECT {_OPEN_COLUMNS_SQL} FROM freight_order WHERE {_OPEN}"
+
+ORDERS_PER_DAY_SQL = """
+SELECT CAST(inputDate AS DATE) AS input_day, count(*) AS rows FROM freight_order GROUP BY 1
+"""

@@ -41,3 +41,7 @@ def open_orders_to_warehouse(spark: SparkSession, tables_dir: str, name: str = "
     """Replace warehouse table ``name`` with the current open orders; returns it read back."""
     return save_table(open_rows(read_orders(spark, tables_dir)), name,
                       path=path or work_path(spark, "warehouse", name))
+
+
+# Reference SQL (DuckDB dialect): the warehouse table holds the input rows.
+VEHICLE_PLATES_SQL = "SELECT * FROM vehicle_plate"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from haulage.plans import fee_rules, matches, matrix, messages, models, orders, snapshots
+from haulage.plans import fee_rules, matches, matrix, messages, models, orders, snapshots, warehouse
 
 from conftest import assert_same_rows, tables_dir
 
@@ -33,6 +33,13 @@ CASES = [
     (models.model_latest_artifact, models.MODEL_LATEST_ARTIFACT_SQL),
     (messages.order_message_dedup, messages.ORDER_MESSAGE_DEDUP_SQL),
     (fee_rules.replace_boolean_literals, fee_rules.REPLACE_BOOLEAN_LITERALS_SQL),
+    (orders.order_extract_incremental, orders.ORDER_EXTRACT_FIRST_RUN_SQL),
+    (warehouse.open_orders_to_warehouse, orders.OPEN_ORDERS_TABLE_SQL),
+    (orders.orders_to_day_folders, orders.ORDERS_PER_DAY_SQL),
+    (snapshots.save_order_snapshot_job, snapshots.SAVED_OPEN_KEYS_SQL),
+    (warehouse.vehicle_plates_to_warehouse, warehouse.VEHICLE_PLATES_SQL),
+    (models.model_files_to_database, models.MODEL_FILES_SQL),
+    (matches.match_rows_as_text, matches.MATCH_ROWS_AS_TEXT_SQL),
 ]
 
 
