@@ -164,3 +164,16 @@ def test_approximate_reports_within_bounds(spark):
     errors = [abs(estimates[route] - n) / max(n, 1) for route, n in exact.items()]
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
     assert max(errors) <= 0.20
+
+
+def test_write_keyed_checks_keys(spark, scratch_dir):
+    from haulage.sinks.keyed import write_keyed
+    mapping = CellMapping.same_names("k", "f", ["a"])
+    root = os.path.join(scratch_dir, "keyed")
+    repeated = spark.createDataFrame([(1, "x", 1), (1, "y", 2)], "k BIGINT, a STRING, n INT")
+    with pytest.raises(ValueError):
+        write_keyed(repeated, mapping, root, "t", 1)
+    with pytest.raises(ValueError):
+        write_keyed(spark.createDataFrame([(None, "x", 1)], "k BIGINT, a STRING, n INT"), mapping, root, "t", 1)
+    write_keyed(repeated, mapping, root, "t", 1, order_by=[F.col("n")])
+    assert [tuple(r) for r in read_cells(spark, root, "t").collect()] == [("1", "f", "a", "y")]
