@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test tables, a DuckDB oracle.
+"""Shared fixtures: one local Spark session, the test tables, DuckDB for reference SQL.
 
 The folder holding the sf0.001, sf0.01 and sf0.1 tables is taken from the
 TEST_DATA_DIR environment variable.
