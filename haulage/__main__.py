@@ -39,6 +39,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "open_orders_per_shipper": orders.open_orders_per_shipper,
     "open_order_routes": orders.open_order_routes,
     "order_vehicle_requirements": orders.order_vehicle_requirements,
+    "open_orders_by_vehicle_type": orders.open_orders_by_vehicle_type,
     "top_matches_per_driver": matches.top_matches_per_driver,
     "matches_on_open_orders": matches.matches_on_open_orders,
     "approx_score_quantiles": matches.approx_score_quantiles,

@@ -118,6 +118,20 @@ def order_vehicle_requirements(spark: SparkSession, tables_dir: str) -> DataFram
                            "vehicle_type")
 
 
+def open_orders_by_vehicle_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct open orders that accept each vehicle type.
+
+    An order listing a type twice counts once. Orders are reduced to one row
+    per id, their lists split and de-duplicated per (order, type), then
+    counted per type with map-side partial counts.
+    """
+    orders = one_per_order(read_orders(spark, tables_dir).filter(is_open())
+                           .select("tpPublishedOrderId", "vehicleTypes"))
+    types = orders.select("tpPublishedOrderId",
+                          F.explode(split_list(F.col("vehicleTypes"))).alias("vehicle_type")).distinct()
+    return types.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("open_orders"))
+
+
 def orders_by_day(orders: DataFrame, target: str) -> DataFrame:
     """Write orders under ``input_day=`` partitions, replacing only those days.
 
@@ -237,6 +251,16 @@ PUBLISHED_ORDERS_EXTRACT_SQL = "SELECT * FROM freight_order"
 ORDER_EXTRACT_FIRST_RUN_SQL = "SELECT DISTINCT * FROM freight_order"
 OPEN_ORDERS_TABLE_SQL = f"SELECT {_OPEN_COLUMNS_SQL} FROM freight_order WHERE {_OPEN}"
 
+OPEN_ORDERS_BY_VEHICLE_TYPE_SQL = f"""
+WITH orders AS (SELECT DISTINCT tpPublishedOrderId, vehicleTypes FROM freight_order WHERE {_OPEN}),
+items AS (
+  SELECT DISTINCT tpPublishedOrderId,
+         unnest(list_filter(list_transform(string_split(vehicleTypes, ','), lambda x: trim(x)),
+                            lambda x: x <> '')) AS vehicle_type
+  FROM orders WHERE vehicleTypes IS NOT NULL)
+SELECT vehicle_type, count(*) AS open_orders FROM items GROUP BY vehicle_type
+"""
+
 ORDERS_PER_DAY_SQL = """
 SELECT CAST(inputDate AS DATE) AS input_day, count(*) AS rows FROM freight_order GROUP BY 1
 """

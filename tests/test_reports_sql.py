@@ -15,6 +15,7 @@ CASES = [
     (orders.open_orders_per_shipper, orders.OPEN_ORDERS_PER_SHIPPER_SQL),
     (orders.open_order_routes, orders.OPEN_ORDER_ROUTES_SQL),
     (orders.order_vehicle_requirements, orders.ORDER_VEHICLE_REQUIREMENTS_SQL),
+    (orders.open_orders_by_vehicle_type, orders.OPEN_ORDERS_BY_VEHICLE_TYPE_SQL),
     (matches.top_matches_per_driver, matches.TOP_MATCHES_PER_DRIVER_SQL),
     (matches.matches_on_open_orders, matches.MATCHES_ON_OPEN_ORDERS_SQL),
     (matches.driver_match_counts, matches.DRIVER_MATCH_COUNTS_SQL),
