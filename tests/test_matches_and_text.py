@@ -177,3 +177,17 @@ def test_write_keyed_checks_keys(spark, scratch_dir):
         write_keyed(spark.createDataFrame([(None, "x", 1)], "k BIGINT, a STRING, n INT"), mapping, root, "t", 1)
     write_keyed(repeated, mapping, root, "t", 1, order_by=[F.col("n")])
     assert [tuple(r) for r in read_cells(spark, root, "t").collect()] == [("1", "f", "a", "y")]
+
+
+def test_compaction_keeps_current_cells(spark, scratch_dir):
+    from haulage.sinks.keyed import compact_cells
+    folder = tables_dir("odd")
+    source = os.path.join(scratch_dir, "log")
+    raw = spark.read.parquet(os.path.join(folder, "driver_match.parquet"))
+    matches.daily_upserts(raw, source)
+    before = sorted(map(tuple, read_cells(spark, source, matches.DETAIL_TABLE).collect()))
+    compacted = compact_cells(spark, source, os.path.join(scratch_dir, "compact"))
+    after = sorted(map(tuple, read_cells(spark, os.path.join(scratch_dir, "compact"), matches.DETAIL_TABLE).collect()))
+    assert after == before
+    assert compacted.count() == len(before)
+    assert compacted.select("cell_version").distinct().count() == 1
