@@ -44,6 +44,39 @@ def double_text(x: Column) -> Column:
             .otherwise(padded))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def double_text_sql(x: str) -> str:
+    """``double_text`` as one SQL expression over the SQL expression ``x``.
+
+    Building the expression from text costs one parse in the JVM instead of
+    many small calls, which matters for wide tables rendered repeatedly.
+    """
+    text = f"CAST({x} AS STRING)"
+    mantissa = f"substring_index({text}, 'E', 1)"
+    e = f"CAST(substring_index({text}, 'E', -1) AS INT)"
+    sign = f"CASE WHEN startswith({mantissa}, '-') THEN '-' ELSE '' END"
+    digits = f"translate({mantissa}, '-.', '')"
+    small = f"concat({sign}, '0.', repeat('0', -{e} - 1), regexp_replace({digits}, '0+$', ''))"
+    split = (f"concat({sign}, substring({digits}, 1, {e} + 1), '.', "
+             f"substring({digits}, {e} + 2, length({digits})))")
+    padded = f"concat({sign}, {digits}, repeat('0', {e} + 1 - length({digits})), '.0')"
+    return (f"CASE WHEN NOT contains({text}, 'E') THEN {text} WHEN {e} < 0 THEN {small} "
+            f"WHEN length({digits}) > {e} + 1 THEN {split} ELSE {padded} END")
+
+
+def as_text_sql(name: str, data_type: T.DataType) -> str:
+    """SQL expression rendering column ``name`` of the given type as text."""
+    column = _quoted(name)
+    if isinstance(data_type, T.StringType):
+        return column
+    if isinstance(data_type, (T.DoubleType, T.FloatType)):
+        return double_text_sql(f"CAST({column} AS DOUBLE)")
+    return f"CAST({column} AS STRING)"
+
+
 def as_text(column: Column, data_type: T.DataType) -> Column:
     """Render one column of the given type as text."""
     if isinstance(data_type, T.StringType):
@@ -56,8 +89,8 @@ def as_text(column: Column, data_type: T.DataType) -> Column:
 def text_columns(df: DataFrame, columns: list[str] | None = None) -> list[Column]:
     """Every (or each named) column of ``df`` rendered as text, same names."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    names = columns if columns is not None else df.columns
-    return [as_text(F.col(name), types[name]).alias(name) for name in names]
+    names = columns if columns is not None else list(types)
+    return [F.expr(f"{as_text_sql(name, types[name])} AS {_quoted(name)}") for name in names]
 
 
 def rows_as_text(df: DataFrame) -> DataFrame:
