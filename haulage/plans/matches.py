@@ -198,21 +198,24 @@ def match_owner_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return owner_cells(latest_match_texts(read_matches(spark, tables_dir)))
 
 
-def daily_upserts(matches: DataFrame, keyed_root: str) -> DataFrame:
+def daily_upserts(matches: DataFrame, keyed_root: str, batch: str = "daily") -> DataFrame:
     """Apply the matches as day-by-day upserts to the detail table.
 
     Each calendar day of ``inputDate`` is one batch, versioned by its day
     number so that later days win. Within a batch each driver's kept match
     is chosen as in a single publish, its non-null cells are written, and
-    null cells leave older values alone. All batches are written in one job
-    (one version partition per day); re-applying a day replaces that day's
-    partition, so repeating a batch changes nothing. Returns the final cells.
+    null cells leave older values alone. All days are written in one job as
+    one write batch, each cell carrying its day as version; running the
+    replay again replaces that batch, and a day applied twice resolves to
+    the same cells, so repeating a batch changes nothing. Returns the final
+    cells.
     """
     day = F.datediff(F.to_date("inputDate"), F.lit("1970-01-01")).cast("bigint")
     rows = keyed(spread(matches)).withColumn(VERSION, day)
     order = winner_order(rows.drop(VERSION), WINNER_LEADING, DRIVER)
     winners = pick_greatest(rows, [DRIVER, VERSION], order, columns=matches.columns)
-    upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), keyed_root, table=DETAIL_TABLE)
+    upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), keyed_root, table=DETAIL_TABLE,
+                 batch=batch)
     return read_cells(matches.sparkSession, keyed_root, DETAIL_TABLE)
 
 
