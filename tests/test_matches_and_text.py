@@ -191,3 +191,14 @@ def test_compaction_keeps_current_cells(spark, scratch_dir):
     assert after == before
     assert compacted.count() == len(before)
     assert compacted.select("cell_version").distinct().count() == 1
+
+
+def test_connector_options_render_mapping():
+    from haulage.sinks.keyed import connector_options
+    options = connector_options(matches.OWNER_MAPPING, "driver_owner")
+    assert options["hbase.columns.mapping"] == \
+        "driverPartyId STRING :key, shipperCompanyName STRING ownerList:shipperCompanyName"
+    assert options["hbase.table"] == "driver_owner"
+    detail = matches.DETAIL_MAPPING.catalog().split(", ")
+    assert len(detail) == 38 and detail[0] == "driverPartyId STRING :key"
+    assert detail[-1] == "recommendScore STRING orderInfo:recommendScore"
