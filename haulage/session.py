@@ -94,8 +94,13 @@ def ship_package(spark: SparkSession) -> None:
     once per application into the shared folder and added with
     ``addPyFile``.
     """
-    sc = spark.sparkContext
-    app = sc.applicationId
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) get the
+        # package from the deployment.
+        return
     if app in _SHIPPED:
         return
     import io
