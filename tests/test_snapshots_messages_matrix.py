@@ -151,3 +151,18 @@ def test_cube_rows_keeps_null_and_nan_and_empty_partitions(spark):
     assert got[2].c0 == 27.0 and got[2].c1 == 1e-3 * 1e-3 * 1e-3
     native = {r.row_id: r for r in matrix.power_columns(df, matrix.VALUE_COLUMNS).collect()}
     assert native[1].c0 is None and native[1].c1 != native[1].c1 and native[1].c2 == -8.0
+
+
+def test_message_dedup_rules(spark, scratch_dir):
+    # Made-up messages for the test: re-deliveries, a tie on arrival time,
+    # null bodies and an equal body under another topic.
+    t0, t1 = dt.datetime(2026, 7, 1, 10), dt.datetime(2026, 7, 1, 11)
+    rows = [(5, "orders", t1, '{"a": 1}'), (3, "orders", t1, '{"a": 1}'), (9, "orders", t0, '{"a": 1}'),
+            (4, "orders", t0, '{"a": 2}'), (6, "orders", t0, '{"a": 2}'), (7, "audit", t1, '{"a": 1}'),
+            (1, "orders", t0, None), (2, "orders", t0, None)]
+    folder = os.path.join(scratch_dir, "tables")
+    os.makedirs(folder)
+    spark.createDataFrame(rows, "msg_id BIGINT, topic STRING, received_at TIMESTAMP_NTZ, body STRING") \
+        .write.parquet(os.path.join(folder, "order_message.parquet"))
+    kept = sorted(r.msg_id for r in messages.order_message_dedup(spark, folder).collect())
+    assert kept == [1, 2, 4, 7, 9]
