@@ -27,6 +27,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return work_path(spark, "llm", job, unique=True)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand at most ``rows`` rows at once to Python, as a row's text can be very long."""
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def stored(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, which ends its lineage there."""
     df.write.parquet(path)
