@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm.chunks import ChunkEncoder, gathered
-from haulage.llm.storage import small_batches, table
+from haulage.llm.storage import SharedFile, built, small_batches, table
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -193,55 +193,31 @@ class BytePairs:
         return gathered(data, starts[ids], lengths[ids]).tobytes()
 
 
-_LOADED: dict[int, BytePairs] = {}
-
-
-def loaded(shared) -> BytePairs:
-    """The vocabulary of a broadcast rank file, built once in each worker."""
-    if shared.id not in _LOADED:
-        _LOADED[shared.id] = BytePairs(shared.value)
-    return _LOADED[shared.id]
-
-
-class Holder:
-    """A broadcast with its id, which plain broadcasts lose on the way to a worker."""
-
-    def __init__(self, spark: SparkSession, value: bytes):
-        self.shared = spark.sparkContext.broadcast(value)
-        self.id = hash(value)
-
-    @property
-    def value(self) -> bytes:
-        return self.shared.value
-
-
-def rank_file(spark: SparkSession, path: str | None = None) -> Holder:
+def rank_file(spark: SparkSession, path: str | None = None) -> SharedFile:
     """The rank file at ``path`` for all workers; by default that for many languages in TOKENIZER_DIR."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    with open(path, "rb") as source:
-        return Holder(spark, source.read())
+    return SharedFile(spark, path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
 
-def with_token_ids(docs: DataFrame, ranks: Holder, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def with_token_ids(docs: DataFrame, ranks: SharedFile, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """``docs`` with the ids of column ``text`` in column ``ids`` (array of int)."""
     small_batches(docs.sparkSession)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        found, lengths = loaded(ranks).encode(texts.to_pylist())
+        found, lengths = built(BytePairs, ranks).encode(texts.to_pylist())
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(found))
 
     return docs.withColumn(ids, encode(F.col(text)))
 
 
-def with_decoded_bytes(docs: DataFrame, ranks: Holder, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
+def with_decoded_bytes(docs: DataFrame, ranks: SharedFile, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
     """``docs`` with the bytes that column ``ids`` stands for in column ``decoded``; null ids give none."""
     small_batches(docs.sparkSession)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
         values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
-        pairs = loaded(ranks)
+        pairs = built(BytePairs, ranks)
         return pa.array([pairs.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])], pa.binary())
 
     return docs.withColumn(decoded, decode(F.col(ids)))

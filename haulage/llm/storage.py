@@ -9,7 +9,9 @@ speculative task therefore never damages a file that another one wrote.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +60,29 @@ def open_file(uri: str):
     """A seekable input, for reading ranges of the file."""
     files, path = resolve(uri)
     return files.open_input_file(path)
+
+
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Deal the rows of a small table that names files over as many tasks."""
+    return files.repartition(max(1, files.count()))
+
+
+class SharedFile:
+    """A small file that the driver reads and every worker gets, such as a vocabulary."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        with open(path, "rb") as source:
+            data = source.read()
+        self.id = hashlib.sha1(data).hexdigest()
+        self.data = spark.sparkContext.broadcast(data)
+
+
+_BUILT: dict[tuple[str, str], object] = {}
+
+
+def built(make: Callable[[bytes], object], shared: SharedFile):
+    """``make`` of the file's bytes, built once in each worker."""
+    key = (make.__qualname__, shared.id)
+    if key not in _BUILT:
+        _BUILT[key] = make(shared.data.value)
+    return _BUILT[key]

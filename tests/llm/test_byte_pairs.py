@@ -55,4 +55,4 @@ def test_columns(spark):
     rows = with_decoded_bytes(with_token_ids(docs, ranks), ranks).orderBy("doc_id").collect()
     assert [bytes(r.decoded) for r in rows] == [b"Hello there, hello!", b"", b""]
     assert [r.ids for r in rows] == [5, None, 1] and rows[1].token_ids == []
-    assert hashlib.sha256(b"").hexdigest() and with_token_ids(docs.limit(0), ranks).count() == 0
+    assert with_token_ids(docs.limit(0), ranks).count() == 0
