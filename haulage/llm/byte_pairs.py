@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.chunks import ChunkEncoder, gathered
+from haulage.llm.chunks import ChunkEncoder, IdCache, gathered
 from haulage.llm.storage import SharedFile, built, small_batches, table
 
 # The split pattern that belongs to the rank files.
@@ -83,17 +83,13 @@ class BytePairs:
         pairs = [(a, b, rank) for token, rank in self.ranks.items() for cut in range(1, len(token))
                  if (a := get(token[:cut])) is not None and (b := get(token[cut:])) is not None]
         self.pairs = PairTable(*np.array(pairs, np.int64).reshape(-1, 3).T)
+        self.pieces = IdCache(lambda pieces: self.encode_pieces([p.encode() for p in pieces]))
         self.chunks = ChunkEncoder(self.encode_chunks)
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        numbers: dict[str, int] = {}
-        split = [[numbers.setdefault(p, len(numbers)) for p in self.split(chunk)] for chunk in chunks]
-        ids, lengths = self.encode_pieces([p.encode() for p in numbers])
-        starts = np.cumsum(lengths) - lengths
-        piece = np.array([n for row in split for n in row], np.int64)
-        of_chunk = np.repeat(np.arange(len(split)), [len(row) for row in split])
-        per_chunk = np.bincount(of_chunk, lengths[piece], minlength=len(split)).astype(np.int64)
-        return gathered(ids, starts[piece], lengths[piece]), per_chunk
+        self.pieces.trim()
+        number = self.pieces.numbers.__getitem__
+        return self.pieces.rows([list(map(number, self.split(chunk))) for chunk in chunks])
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all pieces in order, number of ids of each)."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -32,39 +33,54 @@ def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return values[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
 
 
-class ChunkEncoder:
-    """Encodes texts; ``encode`` takes new chunks and returns (all their ids, number of ids of each)."""
+class IdCache:
+    """Ids of strings that come again; ``encode`` takes new ones and returns (all ids, number of ids of each)."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 most_chunks: int = 400_000, most_chars: int = 16_000_000):
-        self.encode = encode
-        self.most_chunks, self.most_chars = most_chunks, most_chars
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]],
+                 most_keys: int = 600_000, most_chars: int = 30_000_000):
+        self.encode, self.most_keys, self.most_chars = encode, most_keys, most_chars
         self.clear()
 
     def clear(self) -> None:
-        # A word stands for itself after a space; a tuple holds a text's start or a whole text.
         self.numbers = Numbered()
         self.chars = 0
         self.ids = np.zeros(0, np.int32)
         self.starts = self.lengths = np.zeros(0, np.int64)
 
-    def add_new(self) -> None:
-        keys = list(self.numbers)[len(self.lengths):]
-        if keys:
-            chunks = [k[0] if type(k) is tuple else " " + k for k in keys]
-            ids, lengths = self.encode(chunks)
-            self.chars += sum(map(len, chunks))
+    def trim(self) -> None:
+        """Start anew when full; numbers given before no longer hold then."""
+        if len(self.numbers) > self.most_keys or self.chars > self.most_chars:
+            self.clear()
+
+    def rows(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all rows in order, number of ids of each) for rows of string numbers."""
+        new = list(self.numbers)[len(self.lengths):]
+        if new:
+            ids, lengths = self.encode(new)
+            self.chars += sum(map(len, new))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, ids])
+        sizes = [len(row) for row in rows]
+        numbers = np.fromiter(chain.from_iterable(rows), np.int64, sum(sizes))
+        lengths = self.lengths[numbers]
+        total = np.concatenate([[0], np.cumsum(lengths)])
+        return gathered(self.ids, self.starts[numbers], lengths), np.diff(total[np.cumsum([0, *sizes])])
+
+
+class ChunkEncoder:
+    """Encodes texts chunk by chunk; ``encode`` takes new chunks as an ``IdCache`` wants it."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        # A word stands for itself after a space; a tuple holds a text's start or a whole text.
+        self.cache = IdCache(lambda keys: encode([k[0] if type(k) is tuple else " " + k for k in keys]))
 
     def groups(self, texts: list[str | None], chars: int = 4_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, ids per text) for runs of consecutive texts of about ``chars`` characters."""
         at = 0
         while at < len(texts):
-            if len(self.numbers) > self.most_chunks or self.chars > self.most_chars:
-                self.clear()
-            size, rows, number = 0, [], self.numbers.__getitem__
+            self.cache.trim()
+            size, rows, number = 0, [], self.cache.numbers.__getitem__
             while at < len(texts) and size < chars:
                 text = texts[at] or ""
                 if WHITE_RUN.search(text):
@@ -74,9 +90,4 @@ class ChunkEncoder:
                     rows.append([number((first,)), *map(number, words)])
                 size += len(text) + 1
                 at += 1
-            self.add_new()
-            chunks = np.concatenate([np.array(r, np.int64) for r in rows])
-            lengths = self.lengths[chunks]
-            ends = np.cumsum([len(r) for r in rows])
-            yield (gathered(self.ids, self.starts[chunks], lengths),
-                   np.add.reduceat(lengths, np.concatenate([[0], ends[:-1]])))
+            yield self.cache.rows(rows)

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,12 +27,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.llm.chunks import ChunkEncoder
+from haulage.llm.chunks import ChunkEncoder, IdCache
 from haulage.llm.storage import (SharedFile, built, new_file, one_task_each, open_file, run_folder, small_batches,
                                  stored, table)
 
 BLOCK = 1 << 18  # bits
 SHARD_TOKENS = 8_000_000
+# Runs that tokens of the byte-level vocabularies never leave: a word, stops and commas, line ends.
+PARTS = re.compile(r" ?[^\W\d_]+|[.,]+|\n+")
 NO_DOCUMENT = np.iinfo(np.int64).min  # stands for a null document id in a shard
 
 
@@ -43,11 +46,33 @@ class TextEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
-        self.chunks = ChunkEncoder(self.encode)
-
-    def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+        # A byte-level token's name has a character for each of its bytes.
+        names = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.sizes = np.zeros(max(names.values()) + 1, np.int64)
+        self.sizes[list(names.values())] = [len(name) for name in names]
+        self.parts = IdCache(self.encode_parts)
+        self.chunks = ChunkEncoder(self.encode_chunks)
+
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        self.parts.trim()
+        number, rows = self.parts.numbers.__getitem__, []
+        for chunk in chunks:
+            parts = PARTS.findall(chunk)
+            rows.append(list(map(number, parts)) if "".join(parts) == chunk else [number(chunk)])
+        return self.parts.rows(rows)
+
+    def encode_parts(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each string. Calls cost more than short texts do, so strings that start with a
+        space, where no token can cross, go in together; byte counts tell their ids apart."""
+        joins = np.array([c.startswith(" ") for c in chunks])
+        group = np.cumsum(~joins | (np.arange(len(chunks)) % 1000 == 0)) - 1
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        texts = ["".join(chunks[a:b]) for a, b in zip(starts, [*starts[1:], len(chunks)])]
+        ids = np.concatenate([np.array(e.ids, np.int32)
+                              for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+        ends = np.cumsum([len(c.encode()) for c in chunks])
+        tokens = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")
+        return ids, np.diff(tokens, prepend=0)
 
 
 def write_shard(out, ids: np.ndarray, documents: np.ndarray, lengths: np.ndarray) -> None:
