@@ -108,7 +108,8 @@ def with_matches(docs: DataFrame, items: DataFrame, folder: str, width: int = 13
     matched = F.transform("candidates_", lambda c: F.struct(c["name"].alias("name"), c["width"].alias("width"), occurring(c).alias("starts")))
     hits = F.flatten(F.transform("matched_", lambda m: F.flatten(F.transform(m["starts"], lambda s: F.sequence(s, s + m["width"] - 1)))))
     none = F.array().cast("array<string>")
-    return (docs.withColumn("words_", words(F.col("text"))).join(candidates, "doc_id", "left")
+    # Texts move as they are, and by the same plan at every size; their word lists would take twice the room.
+    return (docs.join(candidates.hint("merge"), "doc_id", "left").withColumn("words_", words(F.col("text")))
             .withColumn("matched_", F.filter(matched, lambda m: F.size(m["starts"]) > 0))
             .withColumns({"n_words": F.size("words_").cast("long"),
                           "n_hit": F.coalesce(F.size(F.array_distinct(hits)), F.lit(0)).cast("long"),
