@@ -15,7 +15,7 @@ from haulage.functions.text import double_text, rows_as_text
 from haulage.plans import matches
 from haulage.sinks.keyed import CellMapping, read_cells, to_cells, upsert_cells
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 
 
 def python_text(value) -> str | None:

@@ -10,7 +10,7 @@ import pytest
 
 from haulage.plans import recommender
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 
 
 def brute_force(folder: str, k: int = 10) -> dict:

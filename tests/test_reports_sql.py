@@ -6,7 +6,7 @@ import pytest
 
 from haulage.plans import fee_rules, matches, matrix, messages, models, orders, snapshots, warehouse
 
-from conftest import assert_same_rows, tables_dir
+from table_helpers import assert_same_rows, tables_dir
 
 CASES = [
     (orders.open_orders, orders.OPEN_ORDERS_SQL),

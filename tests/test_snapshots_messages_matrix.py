@@ -12,7 +12,7 @@ import pytest
 
 from haulage.plans import matrix, messages, snapshots
 
-from conftest import tables_dir
+from table_helpers import tables_dir
 
 
 def keys(spark, values, extra=False):
