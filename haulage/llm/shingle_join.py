@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.storage import run_folder, small_batches, stored, table
+from haulage.llm.storage import discard, free_shuffles, run_folder, small_batches, stored, table
 
 CELLS = 1 << 16  # counters for the frequency of shingles
 PARTS = 16  # ranges of hash values for the suffix filter
@@ -106,16 +106,15 @@ def may_link(a: str, b: str, least: tuple[int, int]) -> Column:
     return (F.least(*size) * least[1] >= F.greatest(*size) * least[0]) & (most * sum(least) >= (size[0] + size[1]) * least[0])
 
 
-def verified(pairs: DataFrame, docs: DataFrame, sizes: DataFrame, n: int, least: tuple[int, int]) -> DataFrame:
-    """The links among distinct ``pairs`` (a, b), after the suffix filter and a look at the texts."""
+def verified(pairs: DataFrame, texts: DataFrame, sizes: DataFrame, n: int, least: tuple[int, int]) -> DataFrame:
+    """The links among distinct ``pairs`` (a, b), after the length and suffix filters and a look at the texts."""
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
                                         F.col("spread").alias(f"spread_{side}")), side)
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
     total = F.col("size_a") + F.col("size_b")
-    pairs = pairs.where((total - apart) * sum(least) >= 2 * least[0] * total).select("a", "b")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id")
+    alike = F.least("size_a", "size_b") * least[1] >= F.greatest("size_a", "size_b") * least[0]
+    pairs = pairs.where(alike & ((total - apart) * sum(least) >= 2 * least[0] * total)).select("a", "b")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def check(batches):
@@ -169,13 +168,17 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
 
     rare = stored(prefixes(docs, n, least, counts), f"{folder}/prefixes").select(
         "doc_id", "size", F.posexplode("prefix").alias("at", "shingle"))
-    leaders = (rare.groupBy("shingle").agg(F.min(F.struct("size", "doc_id", "at")).alias("leader"), F.count(F.lit(1)).alias("texts"))
+    leaders = (rare.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("texts"))
                .where("texts > 1").drop("texts"))
     met = stored(rare.join(leaders, "shingle"), f"{folder}/met")
-    first = (met.select(F.struct("size", "doc_id", "at").alias("own"), "leader").where("own.doc_id <> leader.doc_id")
-             .where(may_link("own", "leader", least))
-             .select(F.least("own.doc_id", "leader.doc_id").alias("a"), F.greatest("own.doc_id", "leader.doc_id").alias("b")).distinct())
-    links = stored(verified(first, docs, sizes, n, least), f"{folder}/first")
+    discard(docs.sparkSession, f"{folder}/prefixes")
+    free_shuffles(docs.sparkSession)
+    # The texts that can have links, moved once, by the same plan at every size.
+    texts = stored(docs.join(met.select("doc_id").distinct().hint("merge"), "doc_id"), f"{folder}/texts")
+    free_shuffles(docs.sparkSession)
+    first = met.where("doc_id <> leader").select("leader", "doc_id").toDF("a", "b").distinct()
+    links = stored(verified(first, texts, sizes, n, least), f"{folder}/first")
+    free_shuffles(docs.sparkSession)
     labels = components(links, f"{folder}/first-components")
 
     own = F.struct("size", "doc_id", "at", "label").alias("own")
@@ -189,7 +192,9 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
               .where((F.col("own.label") == F.col("largest")) | (F.col("own.doc_id") < F.col("other.doc_id")))
               .where(may_link("own", "other", least))
               .select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct())
-    more = stored(verified(second, docs, sizes, n, least), f"{folder}/second")
+    more = stored(verified(second, texts, sizes, n, least), f"{folder}/second")
+    for name in ("texts", "met", "mixed"):
+        discard(docs.sparkSession, f"{folder}/{name}")
     if not more.isEmpty():
         labels = components(labels.toDF("b", "a").select("a", "b").union(more), f"{folder}/components")
     return sizes.join(labels, "doc_id", "left").select(

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from haulage.session import ship_package, table_path, work_path
+from haulage.session import filesystem, ship_package, table_path, work_path
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,6 +41,17 @@ def stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps now; it does once their plans are collected."""
+    spark.sparkContext._jvm.System.gc()
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a table that ``stored`` wrote in this run and that no later step reads."""
+    files, place = filesystem(spark, path)
+    files.delete(place, True)
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """(Arrow file system, path in it) of a URI or an absolute path."""
     if uri.startswith("file:"):
