@@ -14,12 +14,11 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.functions.text import rows_as_text, suffix_key
 from haulage.operators.latest import pick_greatest, winner_order
-from haulage.operators.partitioning import spread
 from haulage.plans.orders import is_open, read_orders
 from haulage.session import table_path, work_path
 from haulage.sinks.jdbc import append_jdbc, embedded_database
@@ -139,7 +138,7 @@ def owner_list_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_rows_as_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every match row with its 38 columns rendered as stored text."""
-    return rows_as_text(spread(read_matches(spark, tables_dir)))
+    return rows_as_text(read_matches(spark, tables_dir))
 
 
 def latest_matches(matches: DataFrame) -> DataFrame:
@@ -148,7 +147,7 @@ def latest_matches(matches: DataFrame) -> DataFrame:
     Greatest ``inputDate``, then order id, then score; remaining ties by the
     other columns' text forms left to right, nulls lowest.
     """
-    rows = keyed(spread(matches))
+    rows = keyed(matches)
     return pick_greatest(rows, [DRIVER], winner_order(rows, WINNER_LEADING, DRIVER)) \
         .select(*matches.columns)
 
@@ -160,7 +159,7 @@ def latest_match_texts(matches: DataFrame) -> DataFrame:
     ordering and the text forms (which the keyed tables store), not the
     typed row as well, halving the per-row aggregation buffer.
     """
-    rows = keyed(spread(matches))
+    rows = keyed(matches)
     order = winner_order(rows, WINNER_LEADING, DRIVER)
     best = F.max(F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
     return rows.groupBy(DRIVER).agg(best.alias("_best")) \
@@ -211,7 +210,7 @@ def daily_upserts(matches: DataFrame, keyed_root: str, batch: str = "daily") ->
     cells.
     """
     day = F.datediff(F.to_date("inputDate"), F.lit("1970-01-01")).cast("bigint")
-    rows = keyed(spread(matches)).withColumn(VERSION, day)
+    rows = keyed(matches).withColumn(VERSION, day)
     order = winner_order(rows.drop(VERSION), WINNER_LEADING, DRIVER)
     winners = pick_greatest(rows, [DRIVER, VERSION], order, columns=matches.columns)
     upsert_cells(to_cells(winners, DETAIL_MAPPING, carry=(VERSION,)), keyed_root, table=DETAIL_TABLE,
@@ -228,8 +227,7 @@ def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
     When ``enabled`` (the scorer's gate is open), each driver's kept match is
     upserted into both keyed tables under ``keyed_root`` with a new version.
     Both tables' cells come from one pass over the matches, written by one
-    job, and the same job counts the input rows (an observed metric), so the
-    matches are read once. Rows with a null driver id are written to
+    job. Rows with a null driver id are written to
     ``set_aside_path``. With the gate closed nothing is written but the
     count. In every case one audit row (start time, end time, input row
     count) is then appended to the relational ``audit_table`` and returned.
@@ -241,12 +239,10 @@ def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
         # Kept for the second write (null keys) so the input is read once.
         source = matches.persist(StorageLevel.MEMORY_AND_DISK) if set_aside_path else matches
         try:
-            seen = Observation("publish_input")
-            observed = source.observe(seen, F.count(F.lit(1)).alias("rows"))
+            num_len = source.count()
             version = int(started.timestamp() * 1_000_000)
-            upsert_cells(publish_cells(latest_match_texts(observed)), keyed_root, version,
+            upsert_cells(publish_cells(latest_match_texts(source)), keyed_root, version,
                          fresh_version=True)
-            num_len = int(seen.get["rows"])
             if set_aside_path:
                 source.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
         finally:

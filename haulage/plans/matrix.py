@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.operators.partitioning import spread
 from haulage.operators.udfs import apply_arrow_batches
 from haulage.session import table_path
 
@@ -74,7 +73,7 @@ def apply_row_function(df: DataFrame, fn, columns: list[str], key: str) -> DataF
 
 def cube_matrix_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every matrix row cubed by a row function on Arrow batches, in parallel."""
-    return apply_row_function(spread(read_matrix(spark, tables_dir)), cube_row, VALUE_COLUMNS, "row_id")
+    return apply_row_function(read_matrix(spark, tables_dir), cube_row, VALUE_COLUMNS, "row_id")
 
 
 # Reference SQL (DuckDB dialect): every matrix cell cubed by multiplication.
