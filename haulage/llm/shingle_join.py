@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from haulage.llm.storage import discard, free_shuffles, run_folder, small_batches, stored, table
 
 CELLS = 1 << 16  # counters for the frequency of shingles
-PARTS = 16  # ranges of hash values for the suffix filter
+PARTS = 64  # ranges of hash values for the suffix filter
 MOST_WORDS = 500_000
 
 
@@ -71,7 +71,7 @@ def profiles(docs: DataFrame, n: int) -> DataFrame:
                 found = shingles(text, n)
                 counts += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
                 sizes.append(len(found))
-                spread.append(np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=PARTS))
+                spread.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=PARTS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spread, pa.list_(pa.int64()))], ["doc_id", "size", "spread"])
         yield pa.RecordBatch.from_arrays(
