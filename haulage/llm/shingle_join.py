@@ -21,8 +21,6 @@ shingle of them all. Document ids must be unique and not null.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -106,28 +104,43 @@ def may_link(a: str, b: str, least: tuple[int, int]) -> Column:
     return (F.least(*size) * least[1] >= F.greatest(*size) * least[0]) & (most * sum(least) >= (size[0] + size[1]) * least[0])
 
 
-def verified(pairs: DataFrame, texts: DataFrame, sizes: DataFrame, n: int, least: tuple[int, int]) -> DataFrame:
-    """The links among distinct ``pairs`` (a, b), after the length and suffix filters and a look at the texts."""
+def promising(pairs: DataFrame, sizes: DataFrame, least: tuple[int, int]) -> DataFrame:
+    """The pairs (a, b) that pass the length filter and the suffix filter."""
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
                                         F.col("spread").alias(f"spread_{side}")), side)
     apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
     total = F.col("size_a") + F.col("size_b")
     alike = F.least("size_a", "size_b") * least[1] >= F.greatest("size_a", "size_b") * least[0]
-    pairs = pairs.where(alike & ((total - apart) * sum(least) >= 2 * least[0] * total)).select("a", "b")
-    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return pairs.where(alike & ((total - apart) * sum(least) >= 2 * least[0] * total)).select("a", "b")
+
+
+def verified(pairs: DataFrame, docs: DataFrame, n: int, least: tuple[int, int], together: int = 200) -> DataFrame:
+    """The links among distinct ``pairs`` (a, b), told from the texts.
+
+    The pairs of one ``a`` are compared in lots of about ``together``, so that its
+    text moves once per lot, and a text in very many pairs is spread over tasks.
+    """
+    lots = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / together).alias("lots"))
+    dealt = pairs.join(lots, "a").select("a", F.pmod(F.xxhash64("b"), "lots").alias("lot"), "b")
+    wanted = dealt.union(dealt.select("a", "lot", "a").distinct())
+    # By the same plan at every size.
+    rows = (wanted.hint("merge").join(docs.toDF("b", "text"), "b").select("a", "lot", "b", "text")
+            .repartition("a", "lot").sortWithinPartitions("a", "lot", F.col("a") != F.col("b")))
 
     def check(batches):
-        sets = lru_cache(256)(lambda text: shingles(text, n))
+        lot = first = None
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = sets(x), sets(y)
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(least[1] * common >= least[0] * (len(x) + len(y) - common))
+            for a, number, b, text in zip(*(column.to_pylist() for column in batch.columns)):
+                found = shingles(text, n)
+                if lot != (a, number):  # its first row holds the text of a itself
+                    lot, first = (a, number), found
+                common = len(np.intersect1d(first, found, assume_unique=True))
+                keep.append(a != b and least[1] * common >= least[0] * (len(first) + len(found) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
+    return rows.mapInArrow(check, "a long, b long")
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
@@ -173,11 +186,10 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     met = stored(rare.join(leaders, "shingle"), f"{folder}/met")
     discard(docs.sparkSession, f"{folder}/prefixes")
     free_shuffles(docs.sparkSession)
-    # The texts that can have links, moved once, by the same plan at every size.
-    texts = stored(docs.join(met.select("doc_id").distinct().hint("merge"), "doc_id"), f"{folder}/texts")
-    free_shuffles(docs.sparkSession)
     first = met.where("doc_id <> leader").select("leader", "doc_id").toDF("a", "b").distinct()
-    links = stored(verified(first, texts, sizes, n, least), f"{folder}/first")
+    first = stored(promising(first, sizes, least), f"{folder}/first-pairs")
+    free_shuffles(docs.sparkSession)
+    links = stored(verified(first, docs, n, least), f"{folder}/first")
     free_shuffles(docs.sparkSession)
     labels = components(links, f"{folder}/first-components")
 
@@ -192,9 +204,11 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
               .where((F.col("own.label") == F.col("largest")) | (F.col("own.doc_id") < F.col("other.doc_id")))
               .where(may_link("own", "other", least))
               .select(F.least("own.doc_id", "other.doc_id").alias("a"), F.greatest("own.doc_id", "other.doc_id").alias("b")).distinct())
-    more = stored(verified(second, texts, sizes, n, least), f"{folder}/second")
-    for name in ("texts", "met", "mixed"):
+    second = stored(promising(second, sizes, least), f"{folder}/second-pairs")
+    for name in ("met", "mixed"):
         discard(docs.sparkSession, f"{folder}/{name}")
+    free_shuffles(docs.sparkSession)
+    more = stored(verified(second, docs, n, least), f"{folder}/second")
     if not more.isEmpty():
         labels = components(labels.toDF("b", "a").select("a", "b").union(more), f"{folder}/components")
     return sizes.join(labels, "doc_id", "left").select(
