@@ -4,12 +4,13 @@ Two texts link when their sets of shingles overlap enough. Each set is ordered
 from rare to frequent by counts over the whole corpus; linked sets must then
 share a shingle within a short prefix of that order, so only prefixes are
 joined. Pairs that meet are dropped by the sets' sizes (length filter), by the
-places where the shared shingle stands (positional filter) and by how the rest
-of the sets spreads over ranges of hash values (suffix filter). What is left is
+places where the shared shingle stands (positional filter) and by how the whole
+sets, suffixes included, spread over ranges of hash values (suffix filter). What is left is
 verified once per pair on the texts.
 
 Groups of copies can be huge, so their pairs are not all formed. First every
-text meets only the leader of each of its prefix shingles, and verified links
+text meets only the leader of each of its prefix shingles, the text with the
+largest part of its set shared, and verified links
 are merged into components. Then only pairs of different components meet:
 within a shingle, the texts outside its largest component meet all others. No
 link between components is missed, and links inside one add nothing to it.
@@ -30,7 +31,6 @@ from pyspark.sql import functions as F
 from haulage.llm.storage import discard, free_shuffles, run_folder, small_batches, stored, table
 
 CELLS = 1 << 16  # counters for the frequency of shingles
-PARTS = 64  # ranges of hash values for the suffix filter
 MOST_WORDS = 500_000
 
 
@@ -59,8 +59,32 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(mixed)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """For two to four times as many ranges of hash values as hashes: whether each holds an odd number of them.
+
+    The ranges are packed 64 to a number. Sets differ by at least as many
+    members as ranges, and half as many ranges are the two halves' exclusive or.
+    """
+    ranges = 64
+    while ranges < 2 * len(found):
+        ranges *= 2
+    odd = np.bincount((found % np.uint64(ranges)).astype(np.int64), minlength=ranges) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def differing(a: str, b: str) -> Column:
+    """The least number of members in which two sets differ, by their parities (0 where their numbers of ranges are far apart)."""
+    def halved(x: str, other: str) -> Column:
+        half = F.floor(F.size(x) / 2).cast("int")
+        folded = F.zip_with(F.slice(x, F.lit(1), half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > F.size(other), folded).otherwise(F.col(x))
+
+    apart = F.zip_with(halved(a, b), halved(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(apart, F.lit(0), lambda s, x: s + x), F.lit(0))
+
+
 def profiles(docs: DataFrame, n: int) -> DataFrame:
-    """Set size and spread per document (doc_id, size, spread), and rows without doc_id that count shingles."""
+    """Set size and parities per document (doc_id, size, spread), and rows without doc_id that count shingles."""
     def profile(batches):
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
@@ -69,7 +93,7 @@ def profiles(docs: DataFrame, n: int) -> DataFrame:
                 found = shingles(text, n)
                 counts += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
                 sizes.append(len(found))
-                spread.append(np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=PARTS))
+                spread.append(parities(found))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spread, pa.list_(pa.int64()))], ["doc_id", "size", "spread"])
         yield pa.RecordBatch.from_arrays(
@@ -109,10 +133,9 @@ def promising(pairs: DataFrame, sizes: DataFrame, least: tuple[int, int]) -> Dat
     for side in "ab":
         pairs = pairs.join(sizes.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"),
                                         F.col("spread").alias(f"spread_{side}")), side)
-    apart = F.aggregate(F.zip_with("spread_a", "spread_b", lambda x, y: F.abs(x - y)), F.lit(0).cast("long"), lambda s, x: s + x)
     total = F.col("size_a") + F.col("size_b")
     alike = F.least("size_a", "size_b") * least[1] >= F.greatest("size_a", "size_b") * least[0]
-    return pairs.where(alike & ((total - apart) * sum(least) >= 2 * least[0] * total)).select("a", "b")
+    return pairs.where(alike & ((total - differing("spread_a", "spread_b")) * sum(least) >= 2 * least[0] * total)).select("a", "b")
 
 
 def verified(pairs: DataFrame, docs: DataFrame, n: int, least: tuple[int, int], together: int = 200) -> DataFrame:
@@ -181,12 +204,16 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
 
     rare = stored(prefixes(docs, n, least, counts), f"{folder}/prefixes").select(
         "doc_id", "size", F.posexplode("prefix").alias("at", "shingle"))
-    leaders = (rare.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("texts"))
-               .where("texts > 1").drop("texts"))
-    met = stored(rare.join(leaders, "shingle"), f"{folder}/met")
+    shared = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("shingle")
+    met = stored(rare.join(shared, "shingle"), f"{folder}/met")
     discard(docs.sparkSession, f"{folder}/prefixes")
     free_shuffles(docs.sparkSession)
-    first = met.where("doc_id <> leader").select("leader", "doc_id").toDF("a", "b").distinct()
+    # An edited copy has shingles of its own, so the text with the largest shared part is nearest to all others.
+    central = met.groupBy("doc_id").agg((F.count(F.lit(1)) / F.first("size")).alias("part"))
+    leaders = (met.select("shingle", "doc_id").join(central, "doc_id").groupBy("shingle")
+               .agg(F.max(F.struct("part", (-F.col("doc_id")).alias("back"))).alias("best")).select("shingle", (-F.col("best.back")).alias("leader")))
+    first = (met.join(leaders, "shingle").where("doc_id <> leader")
+             .select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct())
     first = stored(promising(first, sizes, least), f"{folder}/first-pairs")
     free_shuffles(docs.sparkSession)
     links = stored(verified(first, docs, n, least), f"{folder}/first")
@@ -194,7 +221,7 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     labels = components(links, f"{folder}/first-components")
 
     own = F.struct("size", "doc_id", "at", "label").alias("own")
-    met = (met.drop("leader").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    met = (met.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
     largest = (met.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
                .groupBy("shingle").agg(F.max(F.struct("texts", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
                .where("labels > 1").select("shingle", F.col("largest.label").alias("largest")))
