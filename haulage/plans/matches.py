@@ -218,9 +218,8 @@ def daily_upserts(matches: DataFrame, keyed_root: str, batch: str = "daily") ->
     return read_cells(matches.sparkSession, keyed_root, DETAIL_TABLE)
 
 
-def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
+def publish_matches(matches: DataFrame, keyed_root: str, set_aside_path: str, audit_table: str,
                     audit_conn: JdbcConnection, enabled: bool = True,
-                    set_aside_path: str | None = None,
                     clock: Callable[[], dt.datetime] = dt.datetime.now) -> DataFrame:
     """Publish matches to the detail and owner keyed tables, then audit the run.
 
@@ -237,17 +236,15 @@ def publish_matches(matches: DataFrame, keyed_root: str, audit_table: str,
     started = clock()
     if enabled:
         # Kept for the second write (null keys) so the input is read once.
-        source = matches.persist(StorageLevel.MEMORY_AND_DISK) if set_aside_path else matches
+        source = matches.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             num_len = source.count()
             version = int(started.timestamp() * 1_000_000)
             upsert_cells(publish_cells(latest_match_texts(source)), keyed_root, version,
                          fresh_version=True)
-            if set_aside_path:
-                source.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
+            source.filter(F.col(DRIVER).isNull()).write.mode("append").parquet(set_aside_path)
         finally:
-            if set_aside_path:
-                source.unpersist()
+            source.unpersist()
     else:
         num_len = matches.count()
     ended = clock()
@@ -265,9 +262,8 @@ def publish_job(spark: SparkSession, tables_dir: str, enabled: bool = True,
     ``root`` (default: a fresh folder under the shared checkpoint folder).
     """
     root = root or work_path(spark, "publish", unique=True)
-    return publish_matches(read_matches(spark, tables_dir), f"{root}/keyed", "publish_audit",
-                           embedded_database(f"{root}/audit_db"), enabled=enabled,
-                           set_aside_path=f"{root}/null_driver")
+    return publish_matches(read_matches(spark, tables_dir), f"{root}/keyed", f"{root}/null_driver",
+                           "publish_audit", embedded_database(f"{root}/audit_db"), enabled=enabled)
 
 
 def publish_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.session import filesystem, table_path, work_path
+from haulage.session import filesystem, read_written, table_path, work_path
 from haulage.sources.schemas import OPEN_ORDER_COLUMNS
 
 PUBLISHED = 10
@@ -148,7 +148,7 @@ def orders_by_day(orders: DataFrame, target: str) -> DataFrame:
     (dated.repartitionByRange("input_day", "tpPublishedOrderId").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("input_day").parquet(target))
     days = dated.select("input_day").distinct()
-    written = spark.read.parquet(target)
+    written = read_written(spark, target, dated.schema)
     return (written.join(days, "input_day", "left_semi")
             .groupBy("input_day").agg(F.count(F.lit(1)).alias("rows")))
 
@@ -183,10 +183,10 @@ def incremental_extract(orders: DataFrame, target: str, mark_path: str) -> DataF
     fresh = orders if last_id is None else orders.filter(F.col("tpPublishedOrderId") > F.lit(last_id))
     batch = one_per_order(fresh)
     start = -1 if last_id is None else last_id
-    (batch.withColumn("from_id", F.lit(start).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    batch = batch.withColumn("from_id", F.lit(start).cast("bigint"))
+    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("from_id").parquet(target))
-    appended = spark.read.parquet(target).filter(F.col("from_id") == F.lit(start)).drop("from_id")
+    appended = read_written(spark, target, batch.schema).filter(F.col("from_id") == F.lit(start)).drop("from_id")
     new_mark = appended.agg(F.max("tpPublishedOrderId")).first()[0]
     if new_mark is not None:
         spark.createDataFrame([(int(new_mark),)], "last_id BIGINT").write.mode("append").parquet(mark_path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job here relies on: adaptive execution for runtime
 # re-planning (partition coalescing and skew splitting), a fixed session time
@@ -82,6 +82,13 @@ def filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet folder that a job wrote, read by the schema it wrote; empty when it had no rows to write."""
+    fs, place = filesystem(spark, path)
+    none = spark.createDataFrame([], schema)
+    return spark.read.schema(none.schema).parquet(path).select(none.columns) if fs.exists(place) else none
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -48,7 +48,7 @@ ORDER_MESSAGE_DDL = "msg_id BIGINT, topic STRING, received_at TIMESTAMP_NTZ, bod
 # it arrives both as a JSON number and as a numeric string.
 MESSAGE_BODY_DDL = (
     "orderNo STRING, event STRING, eventTime STRING, "
-    "shipper STRUCT<partyId: BIGINT, company: STRING>, fee STRING, "
+    "shipper STRUCT<partyId: BIGINT, company: STRING>, fee VARIANT, "
     "route STRUCT<start: STRUCT<province: STRING, city: STRING, town: STRING>, "
     "`end`: STRUCT<province: STRING, city: STRING, town: STRING>>, vehicles ARRAY<STRING>"
 )
