@@ -8,7 +8,8 @@ places where the shared shingle stands (positional filter) and by how the whole
 sets, suffixes included, spread over ranges of hash values (suffix filter). What is left is
 verified once per pair on the texts.
 
-Groups of copies can be huge, so their pairs are not all formed. First every
+Groups of copies can be huge, so their pairs are not all formed. Texts with equal
+sets link, so one of them, with the smallest id, stands for all. First every such
 text meets only the leader of each of its prefix shingles, the text with the
 largest part of its set shared, and verified links
 are merged into components. Then only pairs of different components meet:
@@ -84,22 +85,31 @@ def differing(a: str, b: str) -> Column:
 
 
 def profiles(docs: DataFrame, n: int) -> DataFrame:
-    """Set size and parities per document (doc_id, size, spread), and rows without doc_id that count shingles."""
+    """Size, parities and digest of each document's set (doc_id, size, spread, digest), and rows without doc_id that count shingles."""
     def profile(batches):
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
-            sizes, spread = [], []
+            sizes, spread, digests = [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, n)
                 counts += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
                 sizes.append(len(found))
                 spread.append(parities(found))
+                digests.append(xxhash.xxh3_128_digest(found.tobytes()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spread, pa.list_(pa.int64()))], ["doc_id", "size", "spread"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spread, pa.list_(pa.int64())), pa.array(digests, pa.binary())], names)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.int64()), pa.array([0], pa.int64()), pa.array([counts], pa.list_(pa.int64()))], ["doc_id", "size", "spread"])
+            [pa.array([None], pa.int64()), pa.array([0], pa.int64()), pa.array([counts], pa.list_(pa.int64())), pa.array([None], pa.binary())], names)
 
-    return docs.mapInArrow(profile, "doc_id long, size long, spread array<long>")
+    names = ["doc_id", "size", "spread", "digest"]
+    return docs.mapInArrow(profile, "doc_id long, size long, spread array<long>, digest binary")
+
+
+def copies(sizes: DataFrame) -> DataFrame:
+    """(doc_id, original) for the documents whose set equals that of one with a smaller id; ``original`` is the smallest."""
+    full = sizes.where("size > 0").select("doc_id", "digest")
+    repeated = full.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    return full.join(repeated, "digest").where("doc_id <> original").select("doc_id", "original")
 
 
 def prefixes(docs: DataFrame, n: int, least: tuple[int, int], counts: np.ndarray) -> DataFrame:
@@ -202,7 +212,8 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     for cell, count in found.where("doc_id is null").select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col")).collect():
         counts[cell] = count
 
-    rare = stored(prefixes(docs, n, least, counts), f"{folder}/prefixes").select(
+    equal = stored(copies(sizes), f"{folder}/copies")
+    rare = stored(prefixes(docs, n, least, counts).join(equal, "doc_id", "left_anti"), f"{folder}/prefixes").select(
         "doc_id", "size", F.posexplode("prefix").alias("at", "shingle"))
     shared = rare.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1").select("shingle")
     met = stored(rare.join(shared, "shingle"), f"{folder}/met")
@@ -238,8 +249,9 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     more = stored(verified(second, docs, n, least), f"{folder}/second")
     if not more.isEmpty():
         labels = components(labels.toDF("b", "a").select("a", "b").union(more), f"{folder}/components")
-    return sizes.join(labels, "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("label", "doc_id").alias("component_id"))
+    originals = sizes.select("doc_id", "size").join(equal, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    return originals.join(labels.toDF("original", "label"), "original", "left").select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("label", "original").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
