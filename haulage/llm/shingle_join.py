@@ -33,6 +33,7 @@ from haulage.llm.storage import discard, free_shuffles, run_folder, small_batche
 
 CELLS = 1 << 16  # counters for the frequency of shingles
 MOST_WORDS = 500_000
+BRIEF = 4  # numbers of 64 parities that go along with each prefix shingle
 
 
 class WordHashes(dict):
@@ -60,15 +61,16 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(mixed)
 
 
-def parities(found: np.ndarray) -> np.ndarray:
-    """For two to four times as many ranges of hash values as hashes: whether each holds an odd number of them.
+def parities(found: np.ndarray, ranges: int = 0) -> np.ndarray:
+    """For each of ``ranges`` ranges of hash values, or two to four times as many as hashes: whether it holds an odd number of them.
 
     The ranges are packed 64 to a number. Sets differ by at least as many
     members as ranges, and half as many ranges are the two halves' exclusive or.
     """
-    ranges = 64
-    while ranges < 2 * len(found):
-        ranges *= 2
+    if not ranges:
+        ranges = 64
+        while ranges < 2 * len(found):
+            ranges *= 2
     odd = np.bincount((found % np.uint64(ranges)).astype(np.int64), minlength=ranges) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -85,24 +87,27 @@ def differing(a: str, b: str) -> Column:
 
 
 def profiles(docs: DataFrame, n: int) -> DataFrame:
-    """Size, parities and digest of each document's set (doc_id, size, spread, digest), and rows without doc_id that count shingles."""
+    """Size, parities and digest of each document's set (doc_id, size, spread, brief, digest), and rows without doc_id that count shingles."""
     def profile(batches):
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
-            sizes, spread, digests = [], [], []
+            sizes, spread, brief, digests = [], [], [], []
             for text in batch.column(1).to_pylist():
                 found = shingles(text, n)
                 counts += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
                 sizes.append(len(found))
                 spread.append(parities(found))
+                brief.append(parities(found, 64 * BRIEF))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(spread, pa.list_(pa.int64())), pa.array(digests, pa.binary())], names)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([None], pa.int64()), pa.array([0], pa.int64()), pa.array([counts], pa.list_(pa.int64())), pa.array([None], pa.binary())], names)
+            yield row(batch.column(0), sizes, spread, brief, digests)
+        yield row([None], [0], [counts], [None], [None])
+
+    def row(*columns):
+        kinds = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
+        return pa.RecordBatch.from_arrays([pa.array(c, k) if isinstance(c, list) else c for c, k in zip(columns, kinds)],
+                                          ["doc_id", "size", "spread", "brief", "digest"])
 
-    names = ["doc_id", "size", "spread", "digest"]
-    return docs.mapInArrow(profile, "doc_id long, size long, spread array<long>, digest binary")
+    return docs.mapInArrow(profile, "doc_id long, size long, spread array<long>, brief array<long>, digest binary")
 
 
 def copies(sizes: DataFrame) -> DataFrame:
@@ -132,10 +137,13 @@ def prefixes(docs: DataFrame, n: int, least: tuple[int, int], counts: np.ndarray
 
 
 def may_link(a: str, b: str, least: tuple[int, int]) -> Column:
-    """Length and positional filter for two sets that share a shingle at places ``at`` of their order."""
+    """Length, positional and brief suffix filter for two sets that share a shingle at places ``at`` of their order."""
     size, at = [F.col(f"{s}.size") for s in (a, b)], [F.col(f"{s}.at") for s in (a, b)]
     most = 1 + F.least(*at) + F.least(*(s - p - 1 for s, p in zip(size, at)))
-    return (F.least(*size) * least[1] >= F.greatest(*size) * least[0]) & (most * sum(least) >= (size[0] + size[1]) * least[0])
+    total = size[0] + size[1]
+    apart = sum(F.bit_count(F.col(f"{a}.brief{k}").bitwiseXOR(F.col(f"{b}.brief{k}"))) for k in range(BRIEF))
+    return ((F.least(*size) * least[1] >= F.greatest(*size) * least[0]) & (most * sum(least) >= total * least[0])
+            & ((total - apart) * sum(least) >= 2 * least[0] * total))
 
 
 def promising(pairs: DataFrame, sizes: DataFrame, least: tuple[int, int]) -> DataFrame:
@@ -231,8 +239,10 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     free_shuffles(docs.sparkSession)
     labels = components(links, f"{folder}/first-components")
 
-    own = F.struct("size", "doc_id", "at", "label").alias("own")
-    met = (met.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id")))
+    brief = [F.col("brief")[k].alias(f"brief{k}") for k in range(BRIEF)]
+    own = F.struct("size", "doc_id", "at", "label", *(f"brief{k}" for k in range(BRIEF))).alias("own")
+    known = sizes.join(labels, "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"), *brief)
+    met = met.join(known, "doc_id")
     largest = (met.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
                .groupBy("shingle").agg(F.max(F.struct("texts", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
                .where("labels > 1").select("shingle", F.col("largest.label").alias("largest")))
