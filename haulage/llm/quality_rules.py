@@ -96,9 +96,11 @@ def grow(x: np.ndarray, target: np.ndarray, cuts: list[np.ndarray], depth: int,
 
 
 def lasso(matrix: np.ndarray, label: np.ndarray, penalty: float, rounds: int = 400) -> tuple[float, np.ndarray]:
-    """(intercept, weights) of logistic regression with an L1 penalty, by accelerated proximal steps."""
-    matrix = np.column_stack([np.ones(len(matrix)), matrix])
-    step = 4 * len(matrix) / np.linalg.norm(matrix, 2)**2
+    """(intercept, weights) of logistic regression with an L1 penalty, by accelerated proximal steps.
+
+    The first column of ``matrix`` is all ones, for the intercept.
+    """
+    step = 4 * len(matrix) / np.linalg.eigvalsh(matrix.T @ matrix)[-1]  # a small matrix, unlike the rows' own
     weights = ahead = np.zeros(matrix.shape[1])
     pace = 1.0
     for _ in range(rounds):
@@ -131,7 +133,10 @@ def fit(names: list[str], x: np.ndarray, label: np.ndarray, trees: int = 30, dep
                 total[rows] += 0.5 * np.clip(slope, -4, 4)
     if not found:
         return RuleModel(names, float(np.log(share / (1 - share))), [])
-    intercept, weights = lasso(np.column_stack(list(found.values())).astype(float), label, penalty)
+    matrix = np.ones((len(x), 1 + len(found)))
+    for k, rows in enumerate(found.values(), 1):
+        matrix[:, k] = rows
+    intercept, weights = lasso(matrix, label, penalty)
     return RuleModel(names, intercept, [(p, float(w)) for p, w in zip(found, weights) if w])
 
 
@@ -142,8 +147,8 @@ def fit_on_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000
     sample = labels.where(F.col(label).isin(0, 1)).orderBy(F.xxhash64(key), key).limit(most_rows)
     statistics = text_statistics(F.col("text"))
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample.toDF("doc_id", "label_")), "doc_id")
-            .select("label_", *(c.alias(n) for n, c in statistics.items())).collect())
-    values = np.array(rows, float).reshape(-1, 1 + len(statistics))
+            .select("label_", *(c.alias(n) for n, c in statistics.items())))
+    values = np.array(rows.collect(), float).reshape(-1, 1 + len(statistics))
     values = values[np.lexsort(values.T)]  # one order, so that one model comes out
     return fit(list(statistics), values[:, 1:], values[:, 0])
 
