@@ -22,6 +22,7 @@ import json
 import struct
 import zipfile
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -162,10 +163,7 @@ def write_packages(pages: DataFrame, folder: str, min_bytes: int = 0, most_bytes
     def write(batches):
         rows = ((*row, date) for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for first in rows:
-            def rest():
-                yield first
-                yield from rows
-            uri, n = write_package(folder, rest(), most_bytes)
+            uri, n = write_package(folder, chain([first], rows), most_bytes)  # a full package leaves the other rows
             yield pa.RecordBatch.from_pydict({"uri": [uri], "records": [n]})
 
     return stored(rows.mapInArrow(write, "uri string, records long"), f"{folder}/packages")

@@ -30,6 +30,14 @@ def test_round_trip(spark, scratch_dir, min_bytes, revisits):
                for r in rows if r.record_type == "response")
 
 
+def test_several_packages_of_several_records_each(spark, scratch_dir):
+    pages = spark.range(300).selectExpr("id page_id", "'u' url", "sha2(string(id), 512) html").coalesce(2)
+    packages = write_packages(pages, scratch_dir, most_bytes=3_000).collect()
+    assert len(packages) > 10 and min(sorted(p.records for p in packages)[2:]) > 1
+    found = read_records(spark.createDataFrame(packages))
+    assert sorted(r.page_id for r in found.collect()) == list(range(300))
+
+
 def test_no_pages(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_records(write_packages(pages, scratch_dir)).count() == 0
