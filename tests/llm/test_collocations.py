@@ -44,7 +44,7 @@ def sample(seed, docs=60):
     def text():
         return "".join(w + str(rng.choice([" ", "  ", "\t", ", ", ".", "\n", " "], p=[.6, .1, .05, .05, .05, .05, .1]))
                        for w in rng.choice(words, int(rng.integers(0, 60)), p=chance))
-    return [(i, [None, "en", "und", "zz"][int(rng.integers(4))], text()) for i in range(docs)]
+    return [(i, [None, "en", "und", "z\t z"][int(rng.integers(4))], text()) for i in range(docs)]
 
 
 @pytest.mark.parametrize("most_words, least, most_phrases", [(3, 10, 2000), (4, 3, 2000), (2, 2, 7)])

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from haulage.llm.quality_rules import fit, fit_on_documents, text_statistics, with_score
+from haulage.llm.quality_rules import RuleModel, fit, fit_on_documents, text_statistics, with_score
 
 WORDS = "river stone morning walks slowly under green trees while birds sing about summer".split()
 
@@ -31,3 +31,12 @@ def test_labels_of_one_kind_or_none(spark):
     assert with_score(docs, fit_on_documents(docs, none)).first().score == 0.5
     assert with_score(docs, fit(list(text_statistics(docs.text)), np.zeros((3, 9)), np.ones(3))).first().score > 0.99
     assert with_score(docs.limit(0), fit_on_documents(docs, none)).count() == 0
+
+
+def test_a_filter_on_the_score_does_not_repeat_the_statistics(spark):
+    rules = [(((k % 9, 0.1 * k, k % 2 == 0),), 0.5) for k in range(200)]
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    kept = with_score(docs, RuleModel(list(text_statistics(docs.text)), 0.0, rules)).where("score >= 0.5")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_count") <= 10 or plan.count("RegExpCount") <= 10
+    assert plan.lower().count("\\p{lu}") <= 2

@@ -14,7 +14,7 @@ import os
 import duckdb
 
 TABLES = ["freight_order", "order_snapshot", "fee_rule", "driver_match", "order_message",
-          "model_artifact", "vehicle_plate", "score_matrix"]
+          "model_artifact", "vehicle_plate", "score_matrix", "order_change", "fee_rule_earlier", "match_cell"]
 
 
 def data_root() -> str:
