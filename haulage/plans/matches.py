@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.functions.text import rows_as_text, suffix_key
@@ -281,6 +281,96 @@ def match_cells_after_daily_upserts(spark: SparkSession, tables_dir: str,
     return daily_upserts(read_matches(spark, tables_dir), keyed_root)
 
 
+def list_items(text: Column) -> Column:
+    """Items of a comma-separated list without blanks around them; null when it has none."""
+    items = F.filter(F.transform(F.split(text, ","), lambda item: F.btrim(item, F.lit(" "))), lambda item: item != "")
+    return F.when(F.size(items) > 0, items)
+
+
+def fitting_matches(matches: DataFrame, vehicles: DataFrame, slices: int = 8) -> DataFrame:
+    """Distinct (driver, order) matches that a single vehicle of the driver can carry, with their best score.
+
+    The vehicle must be in the order's list of types and in its list of lengths;
+    a list without items takes any vehicle. A driver's vehicles are reduced
+    to the distinct pairs of type and length, so each match meets one row. That row is
+    repeated for ``slices`` slices of the orders, which spreads a driver with very many matches.
+    """
+    fleet = (vehicles.where(F.col(DRIVER).isNotNull()).groupBy(DRIVER)
+             .agg(F.collect_set(F.struct("vehicleType", "vehicleLength")).alias("fleet"))
+             .withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+    offers = (keyed(matches).groupBy(DRIVER, ORDER, "vehicleTypes", "vehicleLengths").agg(F.max(SCORE).alias(SCORE))
+              .select(DRIVER, ORDER, SCORE, list_items(F.col("vehicleTypes")).alias("types"),
+                      list_items(F.col("vehicleLengths")).alias("lengths"),
+                      F.pmod(F.xxhash64(ORDER), F.lit(slices)).cast("int").alias("slice")))
+    def accepts(items: str, value: Column) -> Column:
+        return F.col(items).isNull() | F.coalesce(F.array_contains(items, value), F.lit(False))
+    fits = F.exists("fleet", lambda v: accepts("types", v["vehicleType"]) & accepts("lengths", v["vehicleLength"]))
+    return offers.join(fleet, [DRIVER, "slice"]).where(fits).groupBy(DRIVER, ORDER).agg(F.max(SCORE).alias(SCORE))
+
+
+def matches_fitting_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches that one of the driver's registered vehicles can carry."""
+    return fitting_matches(read_matches(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "vehicle_plate")))
+
+
+def match_score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each scorer version: matches, how many orders were assigned, and how well scores tell them apart.
+
+    ``auc`` is the share of pairs of an assigned and an unassigned match in which the
+    assigned one has the greater score, ties counting half. It comes from counts
+    per distinct score; running sums are taken within narrow ranges of scores
+    and over the ranges, so no task holds a version's scores.
+    """
+    changes = spark.read.parquet(table_path(tables_dir, "order_change"))
+    assigned = read_orders(spark, tables_dir).select(ORDER, "flag").unionByName(changes.select(ORDER, "flag")) \
+        .where("flag = 20").select(ORDER).distinct().withColumn("assigned", F.lit(1))
+    pairs = keyed(read_matches(spark, tables_dir)).groupBy("version", DRIVER, ORDER).agg(F.max(SCORE).alias("score"))
+    scores = (pairs.join(assigned, ORDER, "left").groupBy("version", "score")
+              .agg(F.count("assigned").alias("yes"), F.count(F.when(F.col("assigned").isNull(), 1)).alias("no"))
+              .withColumn("range", F.when(F.isnan("score"), F.lit(float("inf"))).otherwise(F.floor(F.col("score") * 256).cast("double"))))
+    lower = Window.partitionBy("version").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (scores.groupBy("version", "range").agg(F.sum("no").alias("no"))
+              .select("version", "range", F.coalesce(F.sum("no").over(lower), F.lit(0)).alias("below")))
+    within = Window.partitionBy("version", "range").orderBy("score").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    wins = F.col("yes").cast("decimal(18,0)") * (2 * (F.col("below") + F.col("upto")) - F.col("no")).cast("decimal(18,0)")
+    totals = (scores.withColumn("upto", F.sum("no").over(within)).join(ranges, ["version", "range"]).groupBy("version")
+              .agg(F.sum("yes").alias("assigned"), F.sum("no").alias("others"), F.sum(wins).cast("double").alias("wins")))
+    possible = 2.0 * F.col("assigned") * F.col("others")
+    return totals.select("version", (F.col("assigned") + F.col("others")).alias("matches"), "assigned",
+                         F.when(possible > 0, F.col("wins") / possible).alias("auc"))
+
+
+MATCHES_FITTING_VEHICLE_SQL = """
+WITH offers AS (
+  SELECT driverPartyId, tpPublishedOrderId, recommendScore,
+         list_filter(list_transform(string_split(coalesce(vehicleTypes, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS types,
+         list_filter(list_transform(string_split(coalesce(vehicleLengths, ''), ','), lambda x: trim(x)), lambda x: x <> '') AS lengths
+  FROM driver_match)
+SELECT driverPartyId, tpPublishedOrderId, max(recommendScore) AS recommendScore
+FROM offers JOIN vehicle_plate USING (driverPartyId)
+WHERE (len(types) = 0 OR coalesce(list_contains(types, vehicleType), false))
+  AND (len(lengths) = 0 OR coalesce(list_contains(lengths, vehicleLength), false))
+GROUP BY ALL
+"""
+
+MATCH_SCORE_QUALITY_SQL = """
+WITH assigned AS (
+  SELECT tpPublishedOrderId FROM freight_order WHERE flag = 20 UNION SELECT tpPublishedOrderId FROM order_change WHERE flag = 20),
+pairs AS (
+  SELECT version, driverPartyId, tpPublishedOrderId, max(recommendScore) AS score
+  FROM driver_match WHERE driverPartyId IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT version, tpPublishedOrderId IN (FROM assigned) AS yes,
+         rank() OVER by_score + (count(*) OVER (PARTITION BY version, score) - 1) / 2.0 AS place
+  FROM pairs WINDOW by_score AS (PARTITION BY version ORDER BY score)),
+totals AS (
+  SELECT version, count(*) AS matches, count(*) FILTER (yes) AS assigned, sum(place) FILTER (yes) AS places FROM ranked GROUP BY version)
+SELECT version, matches, assigned,
+       CASE WHEN assigned > 0 AND assigned < matches
+            THEN (places - assigned * (assigned + 1) / 2.0) / (CAST(assigned AS DOUBLE) * (matches - assigned)) END AS auc
+FROM totals
+"""
+
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what the match reports return; the tests compare the jobs with them.
 

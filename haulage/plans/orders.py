@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.session import filesystem, read_written, table_path, work_path
@@ -52,6 +52,26 @@ def one_per_order(orders: DataFrame) -> DataFrame:
     return orders.distinct()
 
 
+def order_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that each order had, with the time it held: ``version``, ``valid_from`` and ``valid_to``.
+
+    The extracted row comes first, then the complete rows pulled after changes, one
+    for each time of change (the one with the greatest change id). A state equal to the one
+    before is left out. ``valid_to IS NULL`` gives the orders as they are now.
+    """
+    orders = read_orders(spark, tables_dir)
+    changes = spark.read.parquet(table_path(tables_dir, "order_change")).select("change_id", "changed_at", *orders.columns)
+    state = F.struct(*orders.columns).alias("state")
+    dated = (changes.groupBy("tpPublishedOrderId", "changed_at").agg(F.max(F.struct("change_id", state)).alias("last"))
+             .select("tpPublishedOrderId", "changed_at", "last.state"))
+    first = orders.distinct().select("tpPublishedOrderId", F.lit(None).cast("timestamp_ntz").alias("changed_at"), state)
+    by_time = Window.partitionBy("tpPublishedOrderId").orderBy(F.col("changed_at").asc_nulls_first())
+    states = (first.unionByName(dated).withColumn("before", F.lag("state").over(by_time))
+              .where("before IS NULL OR NOT state <=> before"))
+    return states.select("state.*", F.row_number().over(by_time).alias("version"), F.col("changed_at").alias("valid_from"),
+                         F.lead("changed_at").over(by_time).alias("valid_to"))
+
+
 def open_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open orders, 25 columns, newest ``inputDate`` first; copies kept."""
     return open_rows(read_orders(spark, tables_dir)).orderBy(F.col("inputDate").desc_nulls_last())
