@@ -102,11 +102,13 @@ def whole_json(text: Column, ddl: str, single_quotes: bool = False) -> Column:
     """``text`` parsed as one JSON value of type ``ddl``; null when anything else stands before or after it.
 
     Spark's parser ignores what follows a complete value. The text is therefore
-    parsed as a field of an object whose last field must be reached.
+    parsed as a field of an object whose last field must be reached, and must
+    also be the only element of an array, which a text that adds fields of its own is not.
     """
     framed = F.from_json(F.concat(F.lit('{"value": '), text, F.lit(', "reached": 1}')),
                          f"value {ddl}, reached INT", {"allowSingleQuotes": str(single_quotes).lower()})
-    return F.get(F.filter(F.array(framed), lambda f: f["reached"] == 1), F.lit(0))["value"]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(F.array(framed), lambda f: (f["reached"] == 1) & alone), F.lit(0))["value"]
 
 
 def suffix_key(key: Column, suffix: str) -> Column:

@@ -7,14 +7,18 @@ read the stored text back into typed columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.plans.matches import (DETAIL_FAMILY, DETAIL_TABLE, ORDER, OWNER_FAMILY, OWNER_TABLE, latest_match_texts,
-                                   publish_cells, read_matches)
+from haulage.plans.matches import (DETAIL_FAMILY, DETAIL_MAPPING, DETAIL_TABLE, ORDER, OWNER_FAMILY, OWNER_MAPPING, OWNER_TABLE,
+                                   latest_match_texts, publish_cells, read_matches)
 from haulage.plans.orders import is_open, read_orders
 from haulage.session import table_path, work_path
-from haulage.sinks.keyed import (BATCH, CELL_COLUMNS, TABLE, VERSION, compact_log, current_cells, read_log, withdraw_rows)
+from haulage.sinks.keyed import (BATCH, CELL_COLUMNS, TABLE, VERSION, CellMapping, compact_log, connector_options, current_cells,
+                                 read_log, withdraw_rows)
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -114,6 +118,36 @@ def publish_match_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_changes(read_matches(spark, tables_dir), path, "changes")
 
 
+def write_to_store(matches: DataFrame, connector: str, tables: list[tuple[str, CellMapping]],
+                   options: Callable[[CellMapping, str], dict[str, str]] = connector_options) -> DataFrame:
+    """Write each driver's kept match through the data source ``connector``, once for each store table.
+
+    ``tables`` are (store table, mapping) pairs; ``options`` renders them for the
+    connector. All columns go as text; rows without any cell are not handed over.
+    The store upserts by row key, so writing again leaves the same cells. Returns
+    store_table, source_column, target and handed, the number of values handed over,
+    counted by the write itself.
+    """
+    spark, report = matches.sparkSession, []
+    winners = latest_match_texts(matches).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for table, mapping in tables:
+            columns = [column for column, _ in mapping.columns]
+            rows = winners.select(F.col(mapping.row_key).cast("string").alias(mapping.row_key), *columns).where(F.coalesce(*columns).isNotNull())
+            counts = Observation()
+            (rows.observe(counts, *(F.count(c).alias(c) for c in rows.columns))
+             .write.format(connector).options(**options(mapping, table)).mode("append").save())
+            targets = {mapping.row_key: ":key", **{c: f"{mapping.family}:{q}" for c, q in mapping.columns}}
+            report += [(table, column, target, counts.get[column]) for column, target in targets.items()]
+    finally:
+        winners.unpersist()
+    return spark.createDataFrame(report, "store_table string, source_column string, target string, handed long")
+
+
+# The store's tables of matches and of the companies behind them.
+STORE_TABLES = [("driver_matched_order", DETAIL_MAPPING), ("driver_matched_owner", OWNER_MAPPING)]
+
+
 # Reference SQL (DuckDB dialect). An order is open when published and not deleted.
 _CURRENT_CELLS_SQL = """
 SELECT row_key, family, qualifier, arg_max(value, write_id) AS value FROM match_cell GROUP BY ALL"""
