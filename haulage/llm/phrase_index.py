@@ -13,7 +13,7 @@ Words are runs of ASCII digits, ASCII letters (in lower case) and characters
 beyond ASCII. A passage of fewer than ``width`` words is one window of them all.
 Everything is a DataFrame operation. Defined results: null texts have no words
 and match nothing; repeated passages count once; rows with one document id are
-each judged by their own text.
+each judged by their own text, and so are rows without one.
 """
 
 from __future__ import annotations
@@ -87,14 +87,17 @@ def near_matches(index: DataFrame, plan: DataFrame, distance: int) -> DataFrame:
 
 def with_matches(docs: DataFrame, items: DataFrame, folder: str, width: int = 13) -> DataFrame:
     """``docs`` with n_words, n_hit (words inside occurring windows) and item_names (their items, sorted)."""
+    # Candidates are compared with the text itself, so rows that share a key do no harm.
+    docs = docs.withColumn("key_", F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")))
+    texts = docs.select(F.col("key_").alias("doc_id"), "text")
     items = stored(passages(items, width), f"{folder}/items")
     terms = items.select(F.explode("item_words").alias("term")).distinct()
-    counts = stored(postings(docs, stored(terms, f"{folder}/terms")).groupBy("term").agg(F.count(F.lit(1)).alias("n")), f"{folder}/counts")
+    counts = stored(postings(texts, stored(terms, f"{folder}/terms")).groupBy("term").agg(F.count(F.lit(1)).alias("n")), f"{folder}/counts")
     plan = stored(rarest_terms(items, counts), f"{folder}/plan")
-    index = stored(postings(docs, plan), f"{folder}/postings")
+    index = stored(postings(texts, plan), f"{folder}/postings")
     candidates = stored(
         alignments(index, plan, items).join(items, "item")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("shift", "name", "item_words", "width")).alias("candidates_")),
+        .groupBy(F.col("doc_id").alias("key_")).agg(F.collect_list(F.struct("shift", "name", "item_words", "width")).alias("candidates_")),
         f"{folder}/candidates")
 
     def occurring(c: Column) -> Column:
@@ -109,12 +112,12 @@ def with_matches(docs: DataFrame, items: DataFrame, folder: str, width: int = 13
     hits = F.flatten(F.transform("matched_", lambda m: F.flatten(F.transform(m["starts"], lambda s: F.sequence(s, s + m["width"] - 1)))))
     none = F.array().cast("array<string>")
     # Texts move as they are, and by the same plan at every size; their word lists would take twice the room.
-    return (docs.join(candidates.hint("merge"), "doc_id", "left").withColumn("words_", words(F.col("text")))
+    return (docs.join(candidates.hint("merge"), "key_", "left").withColumn("words_", words(F.col("text")))
             .withColumn("matched_", F.filter(matched, lambda m: F.size(m["starts"]) > 0))
             .withColumns({"n_words": F.size("words_").cast("long"),
                           "n_hit": F.coalesce(F.size(F.array_distinct(hits)), F.lit(0)).cast("long"),
                           "item_names": F.coalesce(F.array_sort(F.array_distinct(F.transform("matched_", lambda m: m["name"]))), none)})
-            .drop("words_", "candidates_", "matched_"))
+            .drop("key_", "words_", "candidates_", "matched_"))
 
 
 def contaminated(least_share: int = 20) -> Column:

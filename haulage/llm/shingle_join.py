@@ -18,7 +18,8 @@ link between components is missed, and links inside one add nothing to it.
 
 Defined results: null texts and texts without words have no shingles, link with
 nothing and are their own component; a text of fewer than ``n`` words is one
-shingle of them all. Document ids must be unique and not null.
+shingle of them all. A text without an id links with nothing and has no component.
+Rows that share an id should share the text; each of them gets the id's result.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from haulage.llm.storage import discard, free_shuffles, run_folder, small_batches, stored, table
 
-CELLS = 1 << 16  # counters for the frequency of shingles
+CELLS = 1 << 20  # counters for the frequency of shingles
 MOST_WORDS = 500_000
 BRIEF = 4  # numbers of 64 parities that go along with each prefix shingle
 
@@ -87,20 +88,21 @@ def differing(a: str, b: str) -> Column:
 
 
 def profiles(docs: DataFrame, n: int) -> DataFrame:
-    """Size, parities and digest of each document's set (doc_id, size, spread, brief, digest), and rows without doc_id that count shingles."""
+    """Size, parities and digest of each document's set (doc_id, size, spread, brief, digest), and rows of size -1 that count shingles."""
     def profile(batches):
         counts = np.zeros(CELLS, np.int64)
         for batch in batches:
-            sizes, spread, brief, digests = [], [], [], []
+            sizes, spread, brief, digests, cells = [], [], [], [], [np.zeros(0, np.int64)]
             for text in batch.column(1).to_pylist():
                 found = shingles(text, n)
-                counts += np.bincount((found % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                cells.append((found % np.uint64(CELLS)).astype(np.int64))
                 sizes.append(len(found))
                 spread.append(parities(found))
                 brief.append(parities(found, 64 * BRIEF))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
+            counts += np.bincount(np.concatenate(cells), minlength=CELLS)
             yield row(batch.column(0), sizes, spread, brief, digests)
-        yield row([None], [0], [counts], [None], [None])
+        yield row([None], [-1], [counts], [None], [None])
 
     def row(*columns):
         kinds = pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
@@ -114,7 +116,7 @@ def copies(sizes: DataFrame) -> DataFrame:
     """(doc_id, original) for the documents whose set equals that of one with a smaller id; ``original`` is the smallest."""
     full = sizes.where("size > 0").select("doc_id", "digest")
     repeated = full.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    return full.join(repeated, "digest").where("doc_id <> original").select("doc_id", "original")
+    return full.join(repeated, "digest").where("doc_id <> original").groupBy("doc_id").agg(F.min("original").alias("original"))
 
 
 def prefixes(docs: DataFrame, n: int, least: tuple[int, int], counts: np.ndarray) -> DataFrame:
@@ -215,10 +217,12 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     small_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = stored(profiles(docs, n), f"{folder}/profiles")
-    sizes = found.where("doc_id is not null")
-    counts = np.zeros(CELLS, np.int64)  # as many numbers for any corpus
-    for cell, count in found.where("doc_id is null").select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col")).collect():
-        counts[cell] = count
+    every, docs = found.where("size >= 0"), docs.where("doc_id IS NOT NULL")
+    sizes = every.where("doc_id IS NOT NULL")
+    # As many numbers for any corpus.
+    cells = found.where("size < 0").select(F.posexplode("spread")).groupBy("pos").agg(F.sum("col").alias("count")).toArrow()
+    counts = np.zeros(CELLS, np.int64)
+    counts[cells["pos"].to_numpy()] = cells["count"].to_numpy()
 
     equal = stored(copies(sizes), f"{folder}/copies")
     rare = stored(prefixes(docs, n, least, counts).join(equal, "doc_id", "left_anti"), f"{folder}/prefixes").select(
@@ -259,7 +263,7 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     more = stored(verified(second, docs, n, least), f"{folder}/second")
     if not more.isEmpty():
         labels = components(labels.toDF("b", "a").select("a", "b").union(more), f"{folder}/components")
-    originals = sizes.select("doc_id", "size").join(equal, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
+    originals = every.select("doc_id", "size").join(equal, "doc_id", "left").withColumn("original", F.coalesce("original", "doc_id"))
     return originals.join(labels.toDF("original", "label"), "original", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("label", "original").alias("component_id"))
 

@@ -54,3 +54,10 @@ def test_empty_tables(spark, scratch_dir):
     items = spark.createDataFrame([(1, "a text")], "item_id long, text string")
     assert with_matches(docs.limit(0), items, f"{scratch_dir}/a").count() == 0
     assert with_matches(docs, items.limit(0), f"{scratch_dir}/b").agg(F.sum("n_hit")).first()[0] == 0
+
+
+def test_documents_without_an_id(spark, scratch_dir):
+    passage = " ".join(f"word{i}" for i in range(13))
+    docs = spark.createDataFrame([(None, f"before {passage}"), (None, "clean"), (None, None), (1, passage), (1, "clean")], "doc_id long, text string")
+    found = with_matches(docs, spark.createDataFrame([(5, passage)], "item_id long, text string"), scratch_dir).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in found) == [(0, 0, 0), (0, 1, 0), (0, 14, 13), (1, 1, 0), (1, 13, 13)]
