@@ -44,15 +44,29 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10) -> Data
 
     The row of size 0 holds all words of the language.
     """
-    names = [f"w{k}" for k in range(1, most_words + 1)]
-    windows = word_windows(docs, most_words).groupBy("lang", *names).agg(F.count(F.lit(1)).alias("n"))
-    # A language's windows are summed by one word, two words, ...; coarser totals of all languages fall away.
-    sums = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("summed"))
-    size = most_words - F.length(F.regexp_replace(F.bin("summed"), "0", ""))
-    last = F.element_at(F.array(F.lit("-"), *names), (F.col("size") + 1).cast("int"))
-    return (sums.where(F.col("lang").isNotNull()).withColumn("size", size)
-            .where((F.col("size") == 0) | (F.col("n") >= least) & (last != ""))
-            .select("lang", F.concat_ws(" ", *names).alias("phrase"), "size", "n"))
+    names = [F.nullif(F.col(f"w{k}"), F.lit("")) for k in range(1, most_words + 1)]
+    # Shuffled rows hold one string, the words before the language, as neither words nor phrases have a tab.
+    windows = (word_windows(docs, most_words).groupBy(F.concat(F.concat_ws(" ", *names), F.lit("\t"), "lang").alias("window"))
+               .agg(F.count(F.lit(1)).alias("n"))
+               .select(*split_key("window"), "n"))
+    # One condition on both columns stays above the aggregate, so that both branches read one shuffle.
+    whole = windows.where(F.when(F.col("size") == most_words, F.col("n")) >= least)
+    # ROLLUP over the words, written as the set of its groupings so that a row holds its prefix once.
+    prefixes = {f"p{k}": F.when(F.col("size") >= k, F.concat(F.substring_index("phrase", " ", k), F.lit("\t"), "lang"))
+                for k in range(most_words)}
+    shorter = (windows.select(*(c.alias(p) for p, c in prefixes.items()), "n")
+               .groupingSets([[p] for p in prefixes], *prefixes).agg(F.sum("n").alias("n"))
+               .select(F.coalesce(*prefixes).alias("prefix"), "n").where("prefix IS NOT NULL")
+               .select(*split_key("prefix"), "n").where((F.col("size") == 0) | (F.col("n") >= least)))
+    return shorter.unionByName(whole)
+
+
+def split_key(key: str) -> list[Column]:
+    """lang, phrase and number of words of a key."""
+    phrase = F.substring_index(key, "\t", 1)
+    spaces = F.length(phrase) - F.length(F.replace(phrase, F.lit(" "), F.lit("")))
+    return [F.substring(F.col(key), F.length(phrase) + 2, F.length(key)).alias("lang"), phrase.alias("phrase"),
+            F.when(phrase == "", 0).otherwise(spaces + 1).alias("size")]
 
 
 def cut_score() -> Column:
