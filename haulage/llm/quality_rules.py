@@ -154,11 +154,14 @@ def fit_on_documents(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000
 
 
 def with_score(docs: DataFrame, model: RuleModel, score: str = "score") -> DataFrame:
-    """``docs`` with the chance that its text is good in column ``score``."""
-    statistics = text_statistics(F.col("text"))
-    names = {name: f"_{name}_" for name in statistics}
-    scored = docs.withColumns({names[n]: c for n, c in statistics.items()})
-    return scored.withColumn(score, model.score({n: F.col(c) for n, c in names.items()})).drop(*names.values())
+    """``docs`` with the chance that its text is good in column ``score``.
+
+    The rules read the statistics as fields of one bound value. As columns, a
+    filter on the score would repeat their expressions for every rule.
+    """
+    statistics = F.struct(*(c.alias(n) for n, c in text_statistics(F.col("text")).items()))
+    scores = F.transform(F.array(statistics), lambda row: model.score({n: row[n] for n in model.names}))
+    return docs.withColumn(score, F.get(scores, F.lit(0)))
 
 
 def training_labels(labels: DataFrame) -> DataFrame:
