@@ -21,3 +21,22 @@ def test_decisions_of_each_stage_take_effect(spark, tmp_path):
     assert rows.keys() - {204} == {*range(60), 203}
     assert rows[203].text.endswith("write [email]") and rows[203].n_chars == len(rows[203].text)
     assert all(r.n_tokens == len(r.token_ids) for r in rows.values())
+
+
+def test_odd_rows(spark, tmp_path):
+    rng = random.Random(4)
+    text = lambda n: " ".join(rng.choice("bcdfgklmnprst") + rng.choice("aeiou") + rng.choice("nrst") + rng.choice("aeo") for _ in range(n)) + "."
+    passage, same, long = text(30), text(40), text(60_000)
+    rows = [(None, text(40)), (None, passage), (1, same), (1, same), (2, same), (None, same), (3, long), (4, None), (5, "")]
+    clash = "doc_id long, text string, lang string, source string, n_chars long, n_hit string, personal string, score string, others_ string"
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(i, t, None, "s", 0, "a", "b", "c", "d") for i, t in rows], clash).write.parquet(f"{tmp_path}/documents.parquet")
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in found) == sorted([(0, rows[0][1]), (0, same), (1, same), (3, long), (4, ""), (5, "")])
+    assert {(r.n_hit, r.personal, r.score, r.others_) for r in found} == {("a", "b", "c", "d")}
+    (tmp_path / "none").mkdir()
+    for name, frame in (("labels", labels), ("benchmark", spark.createDataFrame([], "item_id long, text string")), ("documents", spark.createDataFrame([], clash))):
+        frame.write.parquet(f"{tmp_path}/none/{name}.parquet")
+    assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
