@@ -8,7 +8,8 @@ one score per path, and paths under the page's threshold are dropped. What the
 markup states outright takes part as a weight of the path: containers that
 never hold the article (menus, footers, forms, ...) weigh nothing, and an
 ``article`` or ``main`` element weighs more and counts as one path, so that its
-headings and one-word paragraphs stand or fall with it.
+headings and one-word paragraphs stand or fall with it. Blocks between kept ones,
+such as the headings and lists of a page without such an element, stay as well.
 
 Defined results: a null, empty or text-free page gives an empty string;
 unclosed tags are closed where a parent ends; the text is never cut.
@@ -50,6 +51,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 PUNCTUATION = re.compile(r"[.,;:!?…。，；：！？、]")
 WORDS = re.compile(r"[a-z]+")
+# Classes that tell what a container has beside it, not what it is.
+STATES = re.compile(r"(?<!\S)(?:has|no|with|without|hide|show)[-_]\S+")
 
 
 class BlockReader(HTMLParser):
@@ -105,7 +108,7 @@ class BlockReader(HTMLParser):
         if weight:
             marks = " ".join(value for name, value in attrs
                              if value and name in ("class", "id", "role")).lower()
-            if tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(WORDS.findall(marks)):
+            if tag in BOILERPLATE_TAGS or not BOILERPLATE_WORDS.isdisjoint(WORDS.findall(STATES.sub("", marks))):
                 # A page-wide wrapper may carry such a word without being one.
                 weight = weight if tag in ("html", "body", *CONTENT_TAGS) else 0
             if tag in CONTENT_TAGS and weight:
@@ -145,7 +148,7 @@ def smoothed(values: np.ndarray) -> np.ndarray:
 
 
 def content_blocks(blocks: list[tuple[str, int, str]], threshold: float) -> list[str]:
-    """Texts of the blocks on paths that score at least ``threshold`` times the page's mean."""
+    """Texts from the first to the last block on a path that scores at least ``threshold`` times the page's mean."""
     blocks = [b for b in blocks if b[1]]
     if not blocks:
         return []
@@ -156,8 +159,8 @@ def content_blocks(blocks: list[tuple[str, int, str]], threshold: float) -> list
     weight = np.array([b[1] for b in blocks], dtype=float)
     fused = smoothed(length[path]) * (1.0 + smoothed(marks[path])) * weight
     score = np.bincount(path, fused) / nodes
-    keep = score >= threshold * fused.mean()
-    return [b[2] for b, p in zip(blocks, path) if keep[p]]
+    kept = np.flatnonzero((score >= threshold * fused.mean())[path])
+    return [b[2] for b in blocks[kept[0]:kept[-1] + 1]] if len(kept) else []
 
 
 def main_text(html: str | None, threshold: float = 0.3) -> str:

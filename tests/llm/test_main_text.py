@@ -35,3 +35,19 @@ def test_column_keeps_other_columns_and_rows(spark):
     assert sorted((r.page_id or 0, r.text, r.extra) for r in rows if r.extra) == [(1, "", "kept"), (1, "a", "kept")]
     assert len(rows) == 3
     assert with_main_text(pages.limit(0)).count() == 0
+
+
+def test_classes_that_name_what_stands_beside():
+    for mark in ("content has-sidebar", "no-sidebar", "page with_header"):
+        assert main_text(f'<div class="{mark}"><article><p>One long sentence, kept.</p></article></div>') == "One long sentence, kept."
+    assert main_text('<div class="left-sidebar"><p>Links, links.</p></div><p>The text, as it is.</p>') == "The text, as it is."
+
+
+def test_ratios_decide_on_pages_without_an_article_element():
+    long = "A long sentence with many words, several clauses, and a full stop at its end. " * 4
+    items = "".join(f"<li>short item number {i}</li>" for i in range(8))
+    links = "".join(f"<td>link {i}</td>" for i in range(30))
+    page = f"<table><tr>{links}</tr></table><div><p>{long}</p><h2>Heading</h2><ul>{items}</ul><p>{long}</p></div>"
+    kept = [long.strip(), "Heading", *(f"short item number {i}" for i in range(8)), long.strip()]
+    assert main_text(page) == "\n".join(kept)
+    assert main_text(page, threshold=0.0) != main_text(page)
