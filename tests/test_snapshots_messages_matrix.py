@@ -140,6 +140,13 @@ def test_message_schema_covers_fields(spark):
     assert rows["fee"] == "VARIANT"
 
 
+def test_message_schema_goes_below_fields_of_mixed_type(spark, scratch_dir):
+    bodies = ['{"extra": "text"}', '{"extra": {"deep": {"deeper": 1}}}', '{"extra": {"deep": 2}}', "no object", None]
+    spark.createDataFrame([(b,) for b in bodies], "body string").write.parquet(f"{scratch_dir}/order_message.parquet")
+    found = {r.field_path: (r.bodies, r.depth) for r in messages.json_message_schema(spark, scratch_dir).collect()}
+    assert found == {"extra": (3, 0), "extra.deep": (2, 1), "extra.deep.deeper": (1, 2)}
+
+
 def test_cube_rows_keeps_null_and_nan_and_empty_partitions(spark):
     # Made-up matrix rows for the test: a null, a NaN and a negative value.
     rows = [(1, None, float("nan"), -2.0) + (0.5,) * 7, (2, 3.0, 1e-3, 0.0) + (1.0,) * 7]
