@@ -15,13 +15,17 @@ order on a route the driver has run is a candidate; its scores are
 * ``recommendScore``: 0.4 routeSimilarity + 0.3 routeRatio + 0.3
   industrySimilarity, rounded to 4 places.
 
-The result is each driver's ``k`` best orders (score descending, then order
-id), which is what the keyed publish consumes.
-
-Scale. All open orders with the same route and industry score the same for
-a driver, so candidates are formed per (driver, route, industry) group, not
-per order: the join is driver-routes x industries present on the route. Each
-driver keeps its ``k`` best groups (a rank filter Spark runs as a partial
+All open orders with the same route and industry score the same for a driver, so
+``driver_scores`` has one row per driver, route and industry, and one per
+driver and industry for all routes that the driver has not run. Orders that share
+neither a route nor an industry with the driver's history score 0 and have no row.
+``recommend`` picks each driver's ``k`` best orders on known routes (score
+descending, then route, industry and order id), which is what the keyed publish
+consumes.
+
+Scale. Candidates are formed per (driver, route, industry) group, not
+per order: the join is driver-routes x industries present on the route. For the
+best orders each driver keeps its ``k`` best groups (a rank filter Spark runs as a partial
 top-k per task), and only the first ``k`` orders of each kept group (again a
 partial top-k) are joined back. No step pairs every driver with every order
 of a route, and no key's rows are gathered into one task.
@@ -59,22 +63,20 @@ def driver_profiles(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     return routes, totals.join(favourite, "driverPartyId", "left"), industries
 
 
-def recommend(history: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each driver's ``k`` best open orders with the twelve scoring columns."""
-    routes, totals, industries = driver_profiles(history)
-    open_orders = one_per_order(orders.filter(is_open())).select(
+def open_groups(orders: DataFrame) -> DataFrame:
+    """(tpPublishedOrderId, route, industry) of every open order."""
+    return one_per_order(orders.filter(is_open())).select(
         "tpPublishedOrderId", route_of().alias("route"), F.col("goodsName").alias("industry"))
-    groups = open_orders.groupBy("route", "industry").agg(F.count(F.lit(1)).alias("orders"))
 
-    candidates = (routes.join(groups, "route")
-                  .join(totals, "driverPartyId")
-                  .join(industries, ["driverPartyId", "industry"], "left"))
+
+def with_scores(candidates: DataFrame) -> DataFrame:
+    """Ratios, similarities and the score of (driver, route, industry) candidates with the driver's counts."""
     route_ratio = F.col("routeNumber") / F.col("totalRouteNumber")
     industry_ratio = F.coalesce(F.col("industryRuns"), F.lit(0)) / F.col("totalRouteNumber")
     route_similarity = F.when(F.col("route") == F.col("historyRoute"), F.lit(1.0)).otherwise(route_ratio)
     industry_similarity = F.when(F.col("industry") == F.col("topIndustry"), F.lit(1.0)) \
         .otherwise(industry_ratio)
-    scored = candidates.select(
+    return candidates.select(
         "driverPartyId", "route", "industry", "orders", "historyRoute",
         F.col("routeNumber").cast("int").alias("routeNumber"), "totalRouteNumber",
         route_ratio.alias("routeRatio"), route_similarity.alias("routeSimilarity"),
@@ -82,6 +84,46 @@ def recommend(history: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFram
         F.round(0.4 * route_similarity + 0.3 * route_ratio + 0.3 * industry_similarity, 4)
         .alias("recommendScore"))
 
+
+def known_routes(history: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """Scores of the groups of open orders on routes that the driver has run."""
+    routes, totals, industries = driver_profiles(history)
+    groups = open_orders.groupBy("route", "industry").agg(F.count(F.lit(1)).alias("orders"))
+    return with_scores(routes.join(groups, "route").join(totals, "driverPartyId")
+                       .join(industries, ["driverPartyId", "industry"], "left"))
+
+
+def new_routes(history: DataFrame, open_orders: DataFrame) -> DataFrame:
+    """Scores of open orders in the driver's industries on all other routes; ``route`` is null and ``orders`` their number."""
+    routes, totals, industries = driver_profiles(history)
+    groups = open_orders.groupBy("route", "industry").agg(F.count(F.lit(1)).alias("orders"))
+    run = routes.join(groups, "route").groupBy("driverPartyId", "industry").agg(F.sum("orders").alias("run"))
+    offered = groups.groupBy("industry").agg(F.sum("orders").alias("offered"))
+    left = (industries.join(offered, "industry").join(run, ["driverPartyId", "industry"], "left")
+            .withColumn("orders", F.col("offered") - F.coalesce("run", F.lit(0))).where("orders > 0"))
+    return with_scores(left.join(totals, "driverPartyId").withColumns({"route": F.lit(None).cast("string"), "routeNumber": F.lit(0)}))
+
+
+def score_columns() -> list:
+    """The recommender's twelve columns in the match table's order."""
+    return ["industry", F.lit(SCORER_VERSION).alias("version"), "industrySimilarity", F.col("route").alias("sourceRoute"),
+            "historyRoute", "routeNumber", "totalRouteNumber", "routeRatio",
+            F.when(F.col("route").isNotNull(), F.concat_ws("|", "route", "historyRoute")).alias("routePair"),
+            "routeSimilarity", "industryRatio", "recommendScore"]
+
+
+def driver_scores(history: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each driver's scores for all groups of open orders: driverPartyId, orders (how many) and the twelve columns."""
+    open_orders = open_groups(orders)
+    return known_routes(history, open_orders).unionByName(new_routes(history, open_orders)).select(
+        "driverPartyId", "orders", *score_columns())
+
+
+def recommend(history: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Each driver's ``k`` best open orders with the twelve scoring columns."""
+    open_orders = open_groups(orders)
+    scored = known_routes(history, open_orders)
+
     # Best groups per driver; a group holds at least one order, so the k
     # best orders lie in the k best groups.
     by_driver = Window.partitionBy("driverPartyId").orderBy(
@@ -101,15 +143,14 @@ def recommend(history: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFram
     g, o = best_groups.alias("g"), first_orders.alias("o")
     same_group = (F.col("g.route") == F.col("o.route")) & F.col("g.industry").eqNullSafe(F.col("o.industry"))
     picked = g.join(o, same_group).filter(F.col("g.before") + F.col("o.order_rank") <= k)
-    return picked.select(
-        "g.driverPartyId", "o.tpPublishedOrderId",
-        F.col("g.industry").alias("industry"), F.lit(SCORER_VERSION).alias("version"),
-        "g.industrySimilarity", F.col("g.route").alias("sourceRoute"), "g.historyRoute",
-        "g.routeNumber", "g.totalRouteNumber", "g.routeRatio",
-        F.concat_ws("|", F.col("g.route"), F.col("g.historyRoute")).alias("routePair"),
-        "g.routeSimilarity", "g.industryRatio", "g.recommendScore")
+    return picked.select("g.*", "o.tpPublishedOrderId").select("driverPartyId", "tpPublishedOrderId", *score_columns())
+
+
+def driver_order_recommender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of every driver in ``driver_match`` for the open orders, by route and industry."""
+    return driver_scores(read_matches(spark, tables_dir), read_orders(spark, tables_dir))
 
 
-def driver_order_recommender(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
-    """Recommendations from the match history in ``driver_match`` and the open orders."""
+def driver_best_orders(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` best open orders of every driver in ``driver_match``."""
     return recommend(read_matches(spark, tables_dir), read_orders(spark, tables_dir), k)

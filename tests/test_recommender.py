@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from haulage.plans import recommender
+from haulage.sources.schemas import SCORE_COLUMNS
 
 from table_helpers import tables_dir
 
@@ -52,7 +54,23 @@ def brute_force(folder: str, k: int = 10) -> dict:
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_recommender_matches_brute_force(spark, folder):
     got = {(r.driverPartyId, r.tpPublishedOrderId): r.recommendScore
-           for r in recommender.driver_order_recommender(spark, tables_dir(folder)).collect()}
+           for r in recommender.driver_best_orders(spark, tables_dir(folder)).collect()}
     expected = brute_force(tables_dir(folder))
     assert set(got) == set(expected)
     assert all(abs(got[key] - expected[key]) < 1e-9 for key in got)
+
+
+def test_every_open_order_with_a_known_route_or_industry_is_scored(spark):
+    """Made-up history: driver 1 mostly runs A-B with coal, driver 2 has one match and no industry."""
+    history = spark.createDataFrame(
+        [(1, "A", "B", "coal")] * 3 + [(1, "A", "C", "steel"), (2, "A", "B", None), (None, "A", "B", "coal")],
+        "driverPartyId long, startCity string, endCity string, goodsName string")
+    orders = spark.createDataFrame(
+        [(1, "A", "B", "coal", 10), (2, "A", "B", "coal", 10), (2, "A", "B", "coal", 10), (3, "A", "B", "sand", 10), (4, "A", "C", "coal", 10),
+         (5, "X", "Y", "coal", 10), (6, "X", "Z", "coal", 10), (7, "X", "Y", "sand", 10), (8, "X", "Y", "steel", 10), (9, "A", "B", "coal", 20)],
+        "tpPublishedOrderId long, startCity string, endCity string, goodsName string, flag int").withColumn("isDelete", F.lit(0))
+    found = recommender.driver_scores(history, orders)
+    assert found.columns[2:] == SCORE_COLUMNS
+    assert {(r.driverPartyId, r.sourceRoute, r.industry): (r.orders, r.recommendScore) for r in found.collect()} == {
+        (1, "A-B", "coal"): (2, 0.925), (1, "A-B", "sand"): (1, 0.625), (1, "A-C", "coal"): (1, 0.475),
+        (1, None, "coal"): (2, 0.3), (1, None, "steel"): (1, 0.075), (2, "A-B", "coal"): (2, 0.7), (2, "A-B", "sand"): (1, 0.7)}
