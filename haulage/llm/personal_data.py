@@ -10,7 +10,8 @@ overlap, each character keeps the tag of the window in which it stands farthest
 from an edge. A span of the tagger counts if it passes its kind's check and
 overlaps no other span; spans of the rules always stay.
 
-The tagger is fitted on at most ``most_docs`` documents that hold a digit.
+The tagger is fitted on the surroundings of at most ``most_places`` spans of each kind, found
+by rule in whole texts, and of as many numbers that are no personal data.
 Defined results: null and empty texts have no spans; without labelled spans the
 rules work alone. Places count code points, ends are exclusive.
 """
@@ -19,11 +20,10 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from haulage.llm.char_tagger import Tagger
@@ -180,13 +180,32 @@ def examples(texts: list[str], count: int, seed: int = 0) -> tuple[np.ndarray, n
     return x, y
 
 
-def fit_tagger(docs: DataFrame, most_docs: int = 2000, windows: int = 6000, rounds: int = 400) -> Tagger | None:
-    """Train on the documents with a digit that have the smallest hashes of their ids."""
-    chosen = docs.where(F.col("text").rlike("[0-9]")).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_docs)
-    # Only what surrounds digits comes to the driver; a very long text gives its first places.
-    near = F.slice(F.regexp_extract_all("text", F.lit(r"(?s).{0,40}[0-9@].{0,60}"), 0), 1, 20)
-    rows = docs.join(F.broadcast(chosen), "doc_id").select("doc_id", near.alias("near")).collect()
-    texts = list(chain.from_iterable(r.near for r in sorted(rows, key=lambda r: r.doc_id)))
+def labelled_places(docs: DataFrame, most_places: int) -> DataFrame:
+    """(kind, place): distinct surroundings of spans of each kind, those with the smallest hashes, at most ``most_places``.
+
+    Kind ``none`` has numbers outside all spans, of every text the one whose surroundings sort first.
+    """
+    small_batches(docs.sparkSession)
+
+    def find(batches):
+        for batch in batches:
+            rows = []
+            for text in batch["text"]:
+                spans = rule_spans(text)
+                rows += [(kind, text[max(0, start - 40):end + 60]) for kind, start, end in spans]
+                covered = {at for _, start, end in spans for at in range(start, end)}
+                others = (text[max(0, m.start() - 40):m.end() + 60] for m in TRIGGER.finditer(text) if m.start() not in covered)
+                rows += [("none", place) for place in [min(others, default=None)] if place]
+            yield pd.DataFrame(rows, columns=["kind", "place"], dtype=object)
+
+    order = Window.partitionBy("kind").orderBy(F.xxhash64("place"), "place")
+    return (docs.where(F.col("text").rlike("[0-9@]")).select("text").mapInPandas(find, "kind string, place string").distinct()
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_places).select("kind", "place"))
+
+
+def fit_tagger(docs: DataFrame, most_places: int = 1000, windows: int = 6000, rounds: int = 400) -> Tagger | None:
+    """Train on labelled places from all of ``docs``; None if the rules find no span."""
+    texts = [place for _, place in sorted(labelled_places(docs, most_places).collect())]
     x, y = examples(texts, windows)
     if not len(x):
         return None

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from haulage.llm.char_tagger import Tagger
-from haulage.llm.personal_data import all_spans, fit_tagger, passes, rule_spans, with_spans
+from haulage.llm.personal_data import all_spans, fit_tagger, labelled_places, passes, rule_spans, with_spans
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -67,3 +67,13 @@ def test_tagger_parts_what_the_rules_run_together(spark):
     assert len(rows) == 182 and rows[900]["all"] == rows[901]["all"] == ""
     assert rows[0].masked == "Some words here [card] and more, token=a0f09 then. Mail [email] now"
     assert fit_tagger(docs.limit(0)) is None
+
+
+def test_labelled_places_come_from_whole_texts_and_every_kind(spark):
+    # Made-up data for the test: the only address stands after many plain numbers, and one text is copied often.
+    late = " ".join(f"item {i} of the long list;" for i in range(500)) + " from 10.20.30.40 at last"
+    docs = spark.createDataFrame([("Mail ab@mail.example.com now",)] * 50 + [(late,), (None,), ("",)], "text string")
+    places = labelled_places(docs, 3).collect()
+    assert sorted(r.kind for r in places) == ["email", "ip", "none"]
+    assert "10.20.30.40" in next(r.place for r in places if r.kind == "ip")
+    assert labelled_places(docs.limit(0), 3).count() == 0
