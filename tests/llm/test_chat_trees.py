@@ -1,12 +1,17 @@
 """Packed chats; all chat turns are made up for these tests."""
 
+import os
 from hashlib import sha256
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from haulage.llm.chat_trees import (Sample, conversations_in, formatted, packed_samples, read_conversations,
-                                    turns_of)
+                                    turn_tokens, turns_of)
+from haulage.llm.merge_rounds import vocabulary_file
+
+with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), "rb") as source:
+    VOCABULARY = turn_tokens(source.read())
 
 CHATS = {
     1: [("system", "Be kind."), ("user", "Hi"), ("assistant", "Hello")],
@@ -20,22 +25,34 @@ CHATS = {
 
 @given(st.text(alphabet="<|\\im_endstar>\nnp"), st.text(alphabet="<|\\im_endstar>\nnp"))
 def test_template_is_reversible(role, text):
-    piece, at = formatted(role, text)
-    assert turns_of(piece * 2) == [(role, text)] * 2 and piece[at - 1] == "\n"
+    assert turns_of("".join(formatted(role, text)) * 2) == [(role, text)] * 2
 
 
 def test_shared_turns_stand_once_and_see_only_their_ancestors():
     sample = Sample()
     for key in sorted(CHATS, key=lambda k: CHATS[k]):
         sample.add(key, CHATS[key])
-    row = sample.row()
-    assert row["text"].count("Be kind.") == 1 and row["text"].count("Hello") == 1
-    chats = {key: chat for key, chat, _ in conversations_in(row["text"], row["segments"], row["conversations"])}
+    row = sample.row(VOCABULARY)
+    tokens = row["tokens"].tolist()
+    whole = VOCABULARY.decode(row["tokens"])
+    assert whole.count("Be kind.") == 1 and whole.count("Hello") == 1
+    chats = {key: chat for key, chat, _ in conversations_in(row, VOCABULARY)}
     assert {key: turns_of(chat) for key, chat in chats.items()} == CHATS
-    for end in row["conversations"]:
-        last, chat = row["segments"][end["segment"]], chats[end["conv_id"]]
-        assert chat[last["position"]:] == row["text"][last["start"]:last["end"]]
-        assert sum(a["end"] - a["start"] for a in last["ancestors"]) == last["position"]
+    for end in row["conversations"]:  # positions and intervals are those of the conversation encoded alone
+        alone = Sample()
+        alone.add(1, CHATS[end["conv_id"]])
+        expected = alone.row(VOCABULARY)["tokens"].tolist()
+        last = row["segments"][end["segment"]]
+        assert [t for a in [*last["ancestors"], last] for t in tokens[a["start"]:a["end"]]] == expected
+        assert expected[last["position"]:] == tokens[last["start"]:last["end"]]
+
+
+def test_special_tokens_in_texts_are_ordinary_text():
+    sample = Sample()
+    sample.add(1, [("user", "a <|endoftext|> b"), ("assistant", "<|endoftext|>")])
+    row = sample.row(VOCABULARY)
+    assert 50256 not in row["tokens"]
+    assert [loss for _, _, loss in conversations_in(row, VOCABULARY)] == ["<|endoftext|>"]
 
 
 def test_digests(spark):
@@ -43,12 +60,13 @@ def test_digests(spark):
     rows += [(7, 0, None, None, None), (7, 1, "assistant", "b", "x"), (7, 1, "assistant", "b", "x"), (7, 1, "assistant", "a", "x")]
     chats = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, path string")
     expected = CHATS | {7: [("", ""), ("assistant", "a"), ("assistant", "b"), ("assistant", "b")]}
+    vocabulary = vocabulary_file(spark)
     for size in (1, 10_000):
-        found = {r.conv_id: r for r in read_conversations(packed_samples(chats, most_chars=size)).collect()}
+        found = {r.conv_id: r for r in read_conversations(packed_samples(chats, vocabulary, most_chars=size), vocabulary).collect()}
         assert found.keys() == expected.keys()
         for key, turns in expected.items():
             loss = "".join(t for r, t in turns if r == "assistant")
             assert tuple(found[key])[1:5] == (
                 len(turns), sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
                 len(loss), sha256(loss.encode()).hexdigest())
-    assert read_conversations(packed_samples(chats.limit(0))).count() == 0
+    assert read_conversations(packed_samples(chats.limit(0), vocabulary), vocabulary).count() == 0
