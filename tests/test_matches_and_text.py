@@ -124,6 +124,18 @@ def test_daily_upserts_equal_replay(spark, scratch_dir):
     assert got == table
 
 
+def test_replay_stores_each_cell_once(spark, scratch_dir):
+    # Made-up matches for the test: the second day replaces all but one cell of the first.
+    days = [dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2)]
+    raw = spark.read.parquet(os.path.join(tables_dir("odd"), "driver_match.parquet"))
+    rows = [{c: None for c in raw.columns} | dict(driverPartyId=1, tpPublishedOrderId=10 + n, inputDate=day, goodsName=name)
+            for n, (day, name) in enumerate(zip(days, ["steel", None]))]
+    log = os.path.join(scratch_dir, "replayed")
+    got = {r.qualifier: r.value for r in matches.daily_upserts(spark.createDataFrame(rows, raw.schema), log).collect()}
+    assert (got["tpPublishedOrderId"], got["goodsName"]) == ("11", "steel")
+    assert spark.read.parquet(log).count() == len(got) == 3
+
+
 def test_publish_and_gate(spark, scratch_dir):
     folder = tables_dir("odd")
     open_gate = matches.publish_job(spark, folder, True, os.path.join(scratch_dir, "p1")).collect()
