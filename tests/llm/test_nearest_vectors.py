@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from haulage.llm import nearest_vectors
 from haulage.llm.nearest_vectors import exact_top_k
 
 
@@ -30,3 +31,17 @@ def test_against_brute_force(spark, scratch_dir):
 def test_nothing_to_search(spark, scratch_dir):
     vectors = spark.createDataFrame([], "i long, v array<float>")
     assert exact_top_k(vectors, vectors, scratch_dir, k=3).count() == 0
+
+
+def test_rows_to_rank_do_not_grow_with_blocks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "PARTS", 2)
+    monkeypatch.setattr(nearest_vectors, "small_batches",
+                        lambda session, rows: session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 20))
+    random = np.random.default_rng(6)
+    rows = [(i, random.normal(size=4).astype(np.float32).tolist()) for i in range(800)]
+    vectors = spark.createDataFrame(rows, "i long, v array<float>").repartition(2)
+    found = nearest_vectors.best_of_parts(vectors, vectors.where("i % 100 = 0"), scratch_dir, k=3, scale=256).collect()
+    assert spark.read.parquet(f"{scratch_dir}/blocks").count() >= 40
+    assert len(found) == 8 * 2 * 3
+    best = {(r["query_id"], r["vec_id"], r["score"]) for r in found}
+    assert {(q, i, s) for q, _, i, s in brute_force([(i, [float(x) for x in v]) for i, v in rows], range(0, 800, 100), 3, 256)} <= best
