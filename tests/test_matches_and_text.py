@@ -126,12 +126,13 @@ def test_daily_upserts_equal_replay(spark, scratch_dir):
 
 def test_replay_stores_each_cell_once(spark, scratch_dir):
     # Made-up matches for the test: the second day replaces all but one cell of the first.
-    days = [dt.datetime(2026, 7, 1), dt.datetime(2026, 7, 2)]
-    raw = spark.read.parquet(os.path.join(tables_dir("odd"), "driver_match.parquet"))
-    rows = [{c: None for c in raw.columns} | dict(driverPartyId=1, tpPublishedOrderId=10 + n, inputDate=day, goodsName=name)
-            for n, (day, name) in enumerate(zip(days, ["steel", None]))]
+    types = {matches.ORDER: "BIGINT", "inputDate": "TIMESTAMP_NTZ", matches.SCORE: "DOUBLE"}
+    columns = {matches.DRIVER: "BIGINT"} | {c: types.get(c, "STRING") for c, _ in matches.DETAIL_MAPPING.columns}
+    given = [dict(driverPartyId=1, tpPublishedOrderId=10, inputDate=dt.datetime(2026, 7, 1), goodsName="steel"),
+             dict(driverPartyId=1, tpPublishedOrderId=11, inputDate=dt.datetime(2026, 7, 2))]
+    rows = spark.createDataFrame([tuple(g.get(c) for c in columns) for g in given], ", ".join(f"{c} {t}" for c, t in columns.items()))
     log = os.path.join(scratch_dir, "replayed")
-    got = {r.qualifier: r.value for r in matches.daily_upserts(spark.createDataFrame(rows, raw.schema), log).collect()}
+    got = {r.qualifier: r.value for r in matches.daily_upserts(rows, log).collect()}
     assert (got["tpPublishedOrderId"], got["goodsName"]) == ("11", "steel")
     assert spark.read.parquet(log).count() == len(got) == 3
 
