@@ -14,7 +14,8 @@ text meets only the leader of each of its prefix shingles, the text with the
 largest part of its set shared, and verified links
 are merged into components. Then only pairs of different components meet:
 within a shingle, the texts outside its largest component meet all others. No
-link between components is missed, and links inside one add nothing to it.
+link between components is missed, and links inside one add nothing to it. A
+passage that texts quote has many shingles in the same texts; one of them is joined.
 
 Defined results: null texts and texts without words have no shingles, link with
 nothing and are their own component; a text of fewer than ``n`` words is one
@@ -34,7 +35,7 @@ from haulage.llm.storage import discard, free_shuffles, run_folder, small_batche
 
 CELLS = 1 << 20  # counters for the frequency of shingles
 MOST_WORDS = 500_000
-BRIEF = 4  # numbers of 64 parities that go along with each prefix shingle
+BRIEF = 16  # numbers of 64 parities that go along with each shingle that is joined
 
 
 class WordHashes(dict):
@@ -148,6 +149,21 @@ def may_link(a: str, b: str, least: tuple[int, int]) -> Column:
             & ((total - apart) * sum(least) >= 2 * least[0] * total))
 
 
+def between_components(met: DataFrame) -> DataFrame:
+    """(shingle, largest) for the shingles in ``met`` (shingle, doc_id, label) whose texts have different labels.
+
+    ``largest`` is the label of most of them. Shingles in the same texts would form the
+    same pairs, so one stands for all; sums of hashes of the ids tell them.
+    """
+    sums = [f"sum{k}" for k in range(4)]
+    hashes = [F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(1 << 32)) for k in range(4)]
+    parts = met.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"), *(F.sum(h).alias(s) for h, s in zip(hashes, sums)))
+    return (parts.groupBy("shingle").agg(F.max(F.struct("texts", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"),
+                                         *(F.sum(s).alias(s) for s in sums))
+            .where("labels > 1").groupBy(*sums).agg(F.min(F.struct("shingle", "largest.label")).alias("first"))
+            .select("first.shingle", F.col("first.label").alias("largest")))
+
+
 def promising(pairs: DataFrame, sizes: DataFrame, least: tuple[int, int]) -> DataFrame:
     """The pairs (a, b) that pass the length filter and the suffix filter."""
     for side in "ab":
@@ -246,11 +262,8 @@ def near_duplicates(docs: DataFrame, folder: str, n: int = 5, least: tuple[int,
     brief = [F.col("brief")[k].alias(f"brief{k}") for k in range(BRIEF)]
     own = F.struct("size", "doc_id", "at", "label", *(f"brief{k}" for k in range(BRIEF))).alias("own")
     known = sizes.join(labels, "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"), *brief)
-    met = met.join(known, "doc_id")
-    largest = (met.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("texts"))
-               .groupBy("shingle").agg(F.max(F.struct("texts", "label")).alias("largest"), F.count(F.lit(1)).alias("labels"))
-               .where("labels > 1").select("shingle", F.col("largest.label").alias("largest")))
-    mixed = stored(met.join(largest, "shingle").select("shingle", "largest", own), f"{folder}/mixed")
+    chosen = between_components(met.join(known.select("doc_id", "label"), "doc_id"))
+    mixed = stored(met.join(chosen, "shingle").join(known, "doc_id").select("shingle", "largest", own), f"{folder}/mixed")
     others = mixed.where("own.label <> largest").select("shingle", F.col("own").alias("other"))
     second = (mixed.join(others, "shingle").where("own.label <> other.label")
               .where((F.col("own.label") == F.col("largest")) | (F.col("own.doc_id") < F.col("other.doc_id")))
