@@ -4,7 +4,8 @@ Every word's window is the word with the ones that follow it in the same piece o
 text, as columns, padded where the piece ends. Only these longest windows are
 counted. ROLLUP over their columns then sums the windows that start alike, which
 gives the counts of all shorter phrases at once: each occurrence of a phrase
-starts exactly one window.
+starts exactly one window. Most windows are rare and fill the disk while they are
+counted, so they are dealt into lots by their first word and counted lot by lot.
 
 A phrase is scored at the cut that explains it best: one million times its count
 squared over the counts of both parts, rounded down. A phrase that mostly occurs
@@ -22,9 +23,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.llm.storage import run_folder, stored, table
+from haulage.llm.storage import free_shuffles, run_folder, table
 
 PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
+LOTS = 2  # each lot reads the texts again and needs its share of the disk
 
 
 def word_windows(docs: DataFrame, most_words: int = 3) -> DataFrame:
@@ -39,14 +41,15 @@ def word_windows(docs: DataFrame, most_words: int = 3) -> DataFrame:
     return later.select("lang", F.inline(F.arrays_zip(*names))).select("lang", *(F.coalesce(n, F.lit("")).alias(n) for n in names))
 
 
-def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10) -> DataFrame:
+def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10, lot: int = 0, lots: int = 1) -> DataFrame:
     """(lang, phrase, size, n) of phrases up to ``most_words`` words with at least ``least`` occurrences.
 
-    The row of size 0 holds all words of the language.
+    Only phrases whose first word belongs to ``lot`` of ``lots`` count. The row of size 0 holds all such words of the language.
     """
     names = [F.nullif(F.col(f"w{k}"), F.lit("")) for k in range(1, most_words + 1)]
     # Shuffled rows hold one string, the words before the language, as neither words nor phrases have a tab.
-    windows = (word_windows(docs, most_words).groupBy(F.concat(F.concat_ws(" ", *names), F.lit("\t"), "lang").alias("window"))
+    windows = (word_windows(docs, most_words).where(F.pmod(F.xxhash64("w1"), F.lit(lots)) == lot)
+               .groupBy(F.concat(F.concat_ws(" ", *names), F.lit("\t"), "lang").alias("window"))
                .agg(F.count(F.lit(1)).alias("n"))
                .select(*split_key("window"), "n"))
     # One condition on both columns stays above the aggregate, so that both branches read one shuffle.
@@ -61,6 +64,17 @@ def phrase_counts(docs: DataFrame, most_words: int = 3, least: int = 10) -> Data
     return shorter.unionByName(whole)
 
 
+def stored_counts(docs: DataFrame, folder: str, most_words: int, least: int) -> DataFrame:
+    """``phrase_counts`` of all lots, written to ``folder`` one after the other; each lot has its own rows of size 0."""
+    for lot in range(LOTS):
+        counts = phrase_counts(docs, most_words, least, lot, LOTS)
+        schema = counts.schema
+        counts.write.mode("append").parquet(folder)
+        del counts
+        free_shuffles(docs.sparkSession)
+    return docs.sparkSession.read.schema(schema).parquet(folder)
+
+
 def split_key(key: str) -> list[Column]:
     """lang, phrase and number of words of a key."""
     phrase = F.substring_index(key, "\t", 1)
@@ -83,7 +97,7 @@ def collocations(docs: DataFrame, folder: str, most_words: int = 3, least: int =
     cut; n, all words of the language; score. A phrase is dropped if a longer one around it has at
     least ``inside`` percent of its occurrences. Counts are written to ``folder``.
     """
-    counts = stored(phrase_counts(docs, most_words, least), f"{folder}/counts")
+    counts = stored_counts(docs, f"{folder}/counts", most_words, least)
     candidates = counts.where("size >= 2").select("lang", "phrase", "size", F.col("n").alias("a"))
 
     words = F.split("phrase", " ")
@@ -106,7 +120,7 @@ def collocations(docs: DataFrame, folder: str, most_words: int = 3, least: int =
 
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most_phrases)
-    totals = counts.where("size = 0").select("lang", "n")
+    totals = counts.where("size = 0").groupBy("lang").agg(F.sum("n").alias("n"))
     return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
 

@@ -43,6 +43,7 @@ def stored(df: DataFrame, path: str) -> DataFrame:
 
 def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now; it does once their plans are collected."""
+    spark.range(1).count()  # Spark holds on to its last job until the next one
     spark.sparkContext._jvm.System.gc()
 
 

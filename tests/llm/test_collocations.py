@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from haulage.llm.collocations import collocations, cut_score, document_collocations
+from haulage.llm.collocations import collocations, cut_score, document_collocations, phrase_counts
 
 SCHEMA = "doc_id long, lang string, text string"
 
@@ -70,3 +70,12 @@ def test_documents_table(spark, scratch_dir):
     found = document_collocations(spark, scratch_dir)
     assert [t for _, t in found.dtypes] == ["string", "bigint", "string", *["bigint"] * 5]
     assert sorted(map(tuple, found.collect())) == brute_force(rows)
+
+
+def test_lots_share_out_the_phrases(spark):
+    docs = spark.createDataFrame(sample(5), SCHEMA)
+    whole = Counter({(r.lang, r.phrase): r.n for r in phrase_counts(docs, 3, 2).collect()})
+    lots = [Counter({(r.lang, r.phrase): r.n for r in phrase_counts(docs, 3, 2, lot, 3).collect()}) for lot in range(3)]
+    assert sum(lots, Counter()) == whole
+    assert all(sum(lot.values()) < sum(whole.values()) for lot in lots)
+    assert not any(p for p in lots[0].keys() & lots[1].keys() if p[1])
