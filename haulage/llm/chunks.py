@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # A space before more white space or the end belongs to a longer run of white
 # space, which must not be cut; texts that have one are encoded in one piece.
@@ -54,6 +56,11 @@ class IdCache:
 
     def rows(self, rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all rows in order, number of ids of each) for rows of string numbers."""
+        sizes = np.array([len(row) for row in rows], np.int64)
+        return self.flat(np.fromiter(chain.from_iterable(rows), np.int64, int(sizes.sum())), sizes)
+
+    def flat(self, numbers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for the numbers of all rows in one array and the size of each row."""
         new = list(self.numbers)[len(self.lengths):]
         if new:
             ids, lengths = self.encode(new)
@@ -61,11 +68,9 @@ class IdCache:
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, ids])
-        sizes = [len(row) for row in rows]
-        numbers = np.fromiter(chain.from_iterable(rows), np.int64, sum(sizes))
         lengths = self.lengths[numbers]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return gathered(self.ids, self.starts[numbers], lengths), np.diff(total[np.cumsum([0, *sizes])])
+        return gathered(self.ids, self.starts[numbers], lengths), np.diff(total[np.cumsum(sizes)], prepend=0)
 
 
 class ChunkEncoder:
@@ -80,14 +85,21 @@ class ChunkEncoder:
         at = 0
         while at < len(texts):
             self.cache.trim()
-            size, rows, number = 0, [], self.cache.numbers.__getitem__
+            size, run = 0, []
             while at < len(texts) and size < chars:
-                text = texts[at] or ""
-                if WHITE_RUN.search(text):
-                    rows.append([number((text,))])
-                else:
-                    first, *words = text.split(" ")
-                    rows.append([number((first,)), *map(number, words)])
-                size += len(text) + 1
+                run.append(texts[at] or "")
+                size += len(run[-1]) + 1
                 at += 1
-            yield self.cache.rows(rows)
+            yield self.run(run)
+
+    def run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        heads = [text if WHITE_RUN.search(text) else text.split(" ", 1)[0] for text in texts]
+        # Arrow splits the rest and finds its distinct words, so that each is looked up once.
+        # Before the first space of every rest stands an empty word, the place of the text's start.
+        words = pc.split_pattern(pa.array([t[len(h):] for t, h in zip(texts, heads)], pa.large_string()), " ")
+        distinct = words.flatten().dictionary_encode()
+        number = self.cache.numbers.__getitem__
+        numbers = np.array([0, *map(number, distinct.dictionary.to_numpy(zero_copy_only=False)[1:])])[distinct.indices.to_numpy()]
+        starts = words.offsets.to_numpy()
+        numbers[starts[:-1]] = [number((head,)) for head in heads]
+        return self.cache.flat(numbers, np.diff(starts))

@@ -27,14 +27,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haulage.llm.chunks import ChunkEncoder, IdCache
+from haulage.llm.chunks import WHITE_RUN, ChunkEncoder, IdCache
 from haulage.llm.storage import (SharedFile, built, new_file, one_task_each, open_file, run_folder, small_batches,
                                  stored, table)
 
 BLOCK = 1 << 18  # bits
 SHARD_TOKENS = 8_000_000
-# Runs that tokens of the byte-level vocabularies never leave: a word, stops and commas, line ends.
-PARTS = re.compile(r" ?[^\W\d_]+|[.,]+|\n+")
+# Cuts texts only where the byte-level vocabularies do: words, stops and commas, and line ends
+# stand alone before each other; anything else stays whole up to the next space.
+PARTS = re.compile(r" ?[^\W\d_]++(?=[ .,\n]|\Z)|[.,]++(?=[^\W_]|[ \n]|\Z)|\n+(?=\n\S| |\Z)|\n(?=\S)| ?[^ ]+")
 NO_DOCUMENT = np.iinfo(np.int64).min  # stands for a null document id in a shard
 
 
@@ -55,29 +56,37 @@ class TextEncoder:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         self.parts.trim()
-        number, rows = self.parts.numbers.__getitem__, []
-        for chunk in chunks:
-            parts = PARTS.findall(chunk)
-            rows.append(list(map(number, parts)) if "".join(parts) == chunk else [number(chunk)])
-        return self.parts.rows(rows)
-
-    def encode_parts(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of each string. Calls cost more than short texts do, so strings that start with a
-        space, where no token can cross, go in together; byte counts tell their ids apart."""
-        joins = np.array([c.startswith(" ") for c in chunks])
-        group = np.cumsum(~joins | (np.arange(len(chunks)) % 1000 == 0)) - 1
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        texts = ["".join(chunks[a:b]) for a, b in zip(starts, [*starts[1:], len(chunks)])]
+        parts: list[str] = []
+        for group in joinable(chunks):
+            text = "".join(group)
+            parts += group if WHITE_RUN.search(text) else PARTS.findall(text)
+        numbers = np.fromiter(map(self.parts.numbers.__getitem__, parts), np.int64, len(parts))
+        ends = np.cumsum([len(chunk) for chunk in chunks])
+        sizes = np.searchsorted(np.cumsum([len(part) for part in parts]), ends, "right")
+        return self.parts.flat(numbers, np.diff(sizes, prepend=0))
+
+    def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each string. Calls cost more than short texts do, so joinable strings go in
+        together; byte counts tell their ids apart."""
+        texts = ["".join(group) for group in joinable(parts)]
         ids = np.concatenate([np.array(e.ids, np.int32)
                               for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
-        ends = np.cumsum([len(c.encode()) for c in chunks])
+        ends = np.cumsum([len(part.encode()) for part in parts])
         tokens = np.searchsorted(np.cumsum(self.sizes[ids]), ends, "right")
         return ids, np.diff(tokens, prepend=0)
 
 
+def joinable(strings: list[str], most: int = 1000) -> Iterator[list[str]]:
+    """Runs of strings that no token crosses when joined: all but the first start with one space and a word or sign."""
+    apart = [i for i, s in enumerate(strings) if i % most == 0 or s[:1] != " " or not s[1:2].strip()]
+    for start, end in zip(apart, [*apart[1:], len(strings)]):
+        yield strings[start:end]
+
+
 def write_shard(out, ids: np.ndarray, documents: np.ndarray, lengths: np.ndarray) -> None:
     """Write ``ids`` plane by plane, then the directory of blocks and documents."""
     levels = max(1, int(ids.max(initial=0)).bit_length())
+    ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)
     blocks, ones, zeros, at = [], [], [], 0
     for shift in range(levels - 1, -1, -1):
         bits = (ids >> shift & 1).astype(bool)
@@ -90,7 +99,7 @@ def write_shard(out, ids: np.ndarray, documents: np.ndarray, lengths: np.ndarray
             at += len(data)
             total += int(np.count_nonzero(bits[start:start + BLOCK]))
         zeros.append(len(bits) - total)
-        ids = np.concatenate([ids[~bits], ids[bits]])
+        ids = np.concatenate([ids.take(np.flatnonzero(~bits)), ids.take(np.flatnonzero(bits))])
     arrays = [np.array(a, np.int64) for a in ([*blocks, at], ones, zeros, documents, lengths)]
     packed = [zlib.compress(a.tobytes(), 1) for a in arrays]
     footer = json.dumps({"n": len(ids), "levels": levels, "arrays": [len(p) for p in packed]}).encode()
@@ -176,15 +185,15 @@ class Shard:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.n, np.uint32)
+        values = np.zeros(self.n, np.uint16 if self.levels <= 16 else np.uint32)
         for level in range(self.levels - 1, -1, -1):
             parts = [self.bits(level, block) for block in range(self.ones.shape[1])]
             bits = np.concatenate(parts).astype(bool) if parts else np.zeros(0, bool)
             above, zeros = np.empty_like(values), int(self.zeros[level])
-            above[~bits] = values[:zeros]
-            above[bits] = values[zeros:] | np.uint32(1 << self.levels - 1 - level)
+            above[np.flatnonzero(~bits)] = values[:zeros]
+            above[np.flatnonzero(bits)] = values[zeros:] | values.dtype.type(1 << self.levels - 1 - level)
             values = above
-        return values
+        return values.astype(np.uint32)
 
 
 def write_shards(docs: DataFrame, vocabulary: SharedFile, folder: str, end_id: int) -> DataFrame:

@@ -34,8 +34,8 @@ def test_wavelet_matrix(monkeypatch, n, top):
 
 
 def test_documents_keep_order_and_ids(spark, scratch_dir, monkeypatch):
-    texts = ["a  b\n\n c ", "", None, "<|endoftext|> x", "été " * 2000, "the end", "same", "same", "  "]
-    docs = spark.createDataFrame([(9 - i if i else None, t, i) for i, t in enumerate(texts)],
+    texts = ["a  b\n\n c ", "", None, "<|endoftext|> x", "été " * 2000, "the end", "same", "same", "  ", "One.\n\nTwo, three...!\n\n\nfour", "   "]
+    docs = spark.createDataFrame([(len(texts) - i if i else None, t, i) for i, t in enumerate(texts)],
                                  "doc_id long, text string, start int").repartition(3)
     rows = read_documents(write_shards(docs, SharedFile(spark, PATH), scratch_dir, end_id=2)).collect()
     library = Tokenizer.from_file(PATH)
